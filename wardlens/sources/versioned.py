@@ -1,0 +1,73 @@
+"""Tables that change by whole versions, each committed atomically.
+
+Spark's plain Parquet writer cannot replace a table it is reading, and an
+overwrite that fails half way leaves a broken table. A versioned table writes
+every change as a new folder ``v<n>`` and then appends ``n`` to a commit log;
+readers take the newest committed version, so a partial write is never seen.
+Re-writing an uncommitted version simply overwrites it, which makes a retried
+write (for example a re-run streaming micro-batch) idempotent.
+
+Layout under ``root``: ``v<n>/<part>/`` for each named part, ``_commits/``.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
+
+
+def part_path(root: str, version: int, part: str) -> str:
+    return f"{root.rstrip('/')}/v{version}/{part}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log as a DataFrame of ``version``, or None when nothing was committed."""
+    try:
+        return spark.read.schema("version long").json(_commits_path(root))
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Newest committed version (strictly below ``before`` if given), or None."""
+    log = committed_versions(spark, root)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    return log.agg(F.max("version")).first()[0]
+
+
+def write_part(df: DataFrame, root: str, version: int, part: str) -> DataFrame:
+    """Write one part of an uncommitted version and return a reader of the written rows."""
+    path = part_path(root, version, part)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def commit(spark: SparkSession, root: str, version: int) -> None:
+    """Record ``version`` as committed; readers switch to it from now on."""
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(
+        _commits_path(root)
+    )
+
+
+def write_version(spark: SparkSession, root: str, version: int, parts: dict[str, DataFrame]) -> None:
+    """Write every part of ``version``, then record the commit."""
+    for name, df in parts.items():
+        write_part(df, root, version, name)
+    commit(spark, root, version)
+
+
+def read_part(spark: SparkSession, root: str, part: str, version: int | None = None) -> DataFrame:
+    """A part of the given version, or of the newest committed one."""
+    if version is None:
+        version = latest_version(spark, root)
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(part_path(root, version, part))
