@@ -12,8 +12,11 @@ whole job. The operators here split each group by its sort order instead:
    from them. Only the first group of a partition can continue, so the carry
    table has at most one row per partition: a proven bound, safe to broadcast.
 
-The range partitioner samples the keys once per query, and its partition
-count is fixed, so recomputing a lost partition reproduces the same layout.
+The partition id of every row is checkpointed once (to the reliable folder in
+``spark.checkpoint.dir``) before the two sides use it: the range partitioner
+draws its key sample with a seed tied to the plan it runs in, so two
+independently planned exchanges could cut the ranges differently. The
+checkpoint also cuts the lineage, so a lost executor never re-samples.
 """
 
 from __future__ import annotations
@@ -48,9 +51,8 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
 def _range_split(df: DataFrame, group_cols: Sequence[str], order: Order,
                  num_partitions: int | None) -> DataFrame:
     n = _num_partitions(df, num_partitions)
-    return df.repartitionByRange(n, *[F.col(g) for g in group_cols], *sort_exprs(order)).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *sort_exprs(order))
+    return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def grouped_prefix_sum(df: DataFrame, group_cols: Sequence[str], order: Order,
