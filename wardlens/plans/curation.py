@@ -13,8 +13,6 @@ from wardlens.sources import versioned
 from wardlens.sources.schemas import CURRENT_ENCOUNTER_COLUMNS, TABLE_SCHEMAS
 from wardlens.sources.tables import read_table
 
-_ONE = F.lit(1)
-
 
 def table_stats(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct and NULL first-column keys, and exact repeated rows of one table.
@@ -23,12 +21,12 @@ def table_stats(df: DataFrame, table_name: str) -> DataFrame:
     the distinct-row count and the key counts.
     """
     key = df.columns[0]
-    per_row = df.groupBy(*df.columns).agg(F.count(_ONE).alias("_n"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
         F.countDistinct(key).alias("n_distinct_keys"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_null_keys"),
-        F.count(_ONE).alias("_distinct_rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
     ).select(
         F.lit(table_name).alias("table_name"),
         "n_rows",
@@ -91,7 +89,7 @@ def encounter_change_history(encounter_updates: DataFrame, encounters: DataFrame
     """Per encounter in the feed: rows, versions, exact repeats, first and last change, current deletion."""
     newest = F.max(F.struct(F.col("updated_dts"), F.col("deleted_ind")))
     per_id = encounter_updates.groupBy("encounter_id").agg(
-        F.count(_ONE).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("updated_dts").alias("n_versions"),
         F.min("updated_dts").alias("first_updated_dts"),
         F.max("updated_dts").alias("last_updated_dts"),

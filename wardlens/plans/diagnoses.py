@@ -16,9 +16,6 @@ from wardlens.functions.text import contains_ignoring_case, equals_loosely, in_l
 from wardlens.functions.validity import valid_encounter
 from wardlens.operators.joins import broadcast_if_small
 
-_ONE = F.lit(1)
-_ZERO = F.lit(0).cast("long")
-
 
 def diagnosis_cohort(encounters: DataFrame, patients: DataFrame, encounter_diagnoses: DataFrame,
                      diagnoses: DataFrame, providers: DataFrame, title: str = "Hypertension",
@@ -49,14 +46,14 @@ def _with_counts(diagnoses: DataFrame, counts: DataFrame) -> DataFrame:
     return (
         diagnoses.select("diagnosis_id", "code", "title")
         .join(counts, "diagnosis_id", "left")
-        .select("code", "title", F.coalesce(F.col("n"), _ZERO).alias("n_diagnosed"))
+        .select("code", "title", F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n_diagnosed"))
         .orderBy(F.col("n_diagnosed").desc())
     )
 
 
 def diagnosis_counts_all(diagnoses: DataFrame, encounter_diagnoses: DataFrame) -> DataFrame:
     """Bridge rows per diagnosis, unused diagnoses with 0, whatever the encounter's state."""
-    counts = encounter_diagnoses.groupBy("diagnosis_id").agg(F.count(_ONE).alias("n"))
+    counts = encounter_diagnoses.groupBy("diagnosis_id").agg(F.count(F.lit(1)).alias("n"))
     return _with_counts(diagnoses, counts)
 
 
@@ -71,7 +68,7 @@ def diagnosis_counts_valid(diagnoses: DataFrame, encounter_diagnoses: DataFrame,
     counts = (
         _valid_bridge_rows(encounter_diagnoses, encounters, as_of)
         .groupBy("diagnosis_id")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return _with_counts(diagnoses, counts)
 
@@ -80,7 +77,7 @@ def unused_diagnoses(diagnoses: DataFrame, encounter_diagnoses: DataFrame, encou
                      as_of=None) -> DataFrame:
     """Diagnoses never recorded on a valid encounter."""
     used = _valid_bridge_rows(encounter_diagnoses, encounters, as_of).select("diagnosis_id").distinct()
-    return diagnoses.join(used, "diagnosis_id", "left_anti").select("code", "title", _ZERO.alias("n_diagnosed"))
+    return diagnoses.join(used, "diagnosis_id", "left_anti").select("code", "title", F.lit(0).cast("long").alias("n_diagnosed"))
 
 
 def diagnosis_entered_by(encounter_diagnoses: DataFrame) -> DataFrame:
@@ -135,14 +132,14 @@ def diagnosis_cohort_sizes(diagnoses: DataFrame, encounter_diagnoses: DataFrame,
     sizes = (
         pairs.join(valid, "encounter_id")
         .groupBy("diagnosis_id")
-        .agg(F.count(_ONE).alias("n_enc"), F.countDistinct("patient_id").alias("n_pat"))
+        .agg(F.count(F.lit(1)).alias("n_enc"), F.countDistinct("patient_id").alias("n_pat"))
     )
     return diagnoses.select("diagnosis_id", "code", "title").join(sizes, "diagnosis_id", "left").select(
         "diagnosis_id",
         "code",
         "title",
-        F.coalesce(F.col("n_enc"), _ZERO).alias("n_encounters"),
-        F.coalesce(F.col("n_pat"), _ZERO).alias("n_patients"),
+        F.coalesce(F.col("n_enc"), F.lit(0).cast("long")).alias("n_encounters"),
+        F.coalesce(F.col("n_pat"), F.lit(0).cast("long")).alias("n_patients"),
     )
 
 

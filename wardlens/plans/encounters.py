@@ -17,17 +17,15 @@ from wardlens.operators.ordered import grouped_next
 from wardlens.operators.ranking import dense_rank_desc
 from wardlens.sources.schemas import ENCOUNTER_COLUMNS
 
-_ONE = F.lit(1)
-
 
 def department_count(departments: DataFrame) -> DataFrame:
     """Number of department rows."""
-    return departments.agg(F.count(_ONE).alias("n_departments"))
+    return departments.agg(F.count(F.lit(1)).alias("n_departments"))
 
 
 def patient_encounter_count(encounters: DataFrame, patient_id: int = 1) -> DataFrame:
     """One patient's encounters, whatever their flags or dates; 0 when there are none."""
-    return encounters.where(F.col("patient_id") == patient_id).agg(F.count(_ONE).alias("n_encounters"))
+    return encounters.where(F.col("patient_id") == patient_id).agg(F.count(F.lit(1)).alias("n_encounters"))
 
 
 def patient_open_encounters(encounters: DataFrame, patient_id: int = 1) -> DataFrame:
@@ -157,7 +155,7 @@ def admission_periods(encounters: DataFrame, cut_years: tuple[int, int] = (2005,
         admission_period("start_dts", cut_years).alias("date_category"), "patient_id"
     )
     return valid.groupBy("date_category").agg(
-        F.count(_ONE).alias("n_encounters"), F.countDistinct("patient_id").alias("n_patients")
+        F.count(F.lit(1)).alias("n_encounters"), F.countDistinct("patient_id").alias("n_patients")
     )
 
 
@@ -191,7 +189,7 @@ def department_admission_ranking(encounters: DataFrame, departments: DataFrame,
         encounters.where(valid_encounter(as_of) & (s >= ts_literal(lo)) & (s <= ts_literal(hi)))
         .where(F.col("department_id").isNotNull())
         .groupBy("department_id")
-        .agg(F.count(_ONE).alias("n_admissions"))
+        .agg(F.count(F.lit(1)).alias("n_admissions"))
     )
     named = counts.join(broadcast_if_small(departments.select("department_id", "department_nm")), "department_id")
     return dense_rank_desc(named, "n_admissions", "ranking").orderBy("ranking").select(
@@ -204,7 +202,7 @@ def encounter_discharge_extremes(encounters: DataFrame) -> DataFrame:
     return encounters.agg(
         F.min("end_dts").alias("min_end_dts"),
         F.max("end_dts").alias("max_end_dts"),
-        F.count(_ONE).alias("n_encounters"),
+        F.count(F.lit(1)).alias("n_encounters"),
         F.count("end_dts").alias("n_with_end"),
     )
 
@@ -228,7 +226,7 @@ def department_monthly_admissions(encounters: DataFrame, departments: DataFrame,
         "department_id", F.trunc(F.to_date("start_dts"), "month").alias("month"), "patient_id"
     )
     counts = valid.groupBy("department_id", "month").agg(
-        F.count(_ONE).alias("n_admissions"), F.countDistinct("patient_id").alias("n_patients")
+        F.count(F.lit(1)).alias("n_admissions"), F.countDistinct("patient_id").alias("n_patients")
     )
     names = broadcast_if_small(departments.select("department_id", "department_nm"))
     return counts.join(names, "department_id", "left").select(
@@ -247,7 +245,7 @@ def department_gender_mix(encounters: DataFrame, departments: DataFrame, patient
     counts = (
         valid.join(genders, "patient_id", "left")
         .groupBy("department_id", "gender_code")
-        .agg(F.count(_ONE).alias("n_encounters"), F.countDistinct("patient_id").alias("n_patients"))
+        .agg(F.count(F.lit(1)).alias("n_encounters"), F.countDistinct("patient_id").alias("n_patients"))
     )
     names = broadcast_if_small(departments.select("department_id", "department_nm"))
     titles = codes.withColumnRenamed("gender_code_id", "gender_code")

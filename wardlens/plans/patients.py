@@ -19,8 +19,6 @@ from wardlens.operators.ordered import grouped_row_number, repeat_rows
 from wardlens.operators.ranking import first_rank_ties, tie_ranks
 from wardlens.sources.staging import staged_table
 
-_ONE = F.lit(1)
-_ZERO = F.lit(0).cast("long")
 _PATIENT_COLUMNS = ["patient_id", "patient_nm", "dob", "gender_cd"]
 
 
@@ -189,14 +187,14 @@ def patient_visit_summary(patients: DataFrame, encounters: DataFrame, encounter_
     )
     valid_start = F.when(F.col("_valid"), F.col("start_dts"))
     per_patient = enc.groupBy("patient_id").agg(
-        F.count(_ONE).alias("n_encounters"),
+        F.count(F.lit(1)).alias("n_encounters"),
         F.sum(F.col("_valid").cast("long")).alias("n_valid"),
         F.min(valid_start).alias("first_start"),
         F.max(valid_start).alias("last_start"),
         F.countDistinct(F.when(F.col("_valid"), F.col("provider_id"))).alias("n_providers"),
         F.countDistinct(F.when(F.col("_valid"), F.col("department_id"))).alias("n_departments"),
     )
-    per_encounter = encounter_diagnoses.groupBy("encounter_id").agg(F.count(_ONE).alias("_n"))
+    per_encounter = encounter_diagnoses.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("_n"))
     diagnosed = (
         enc.where(F.col("_valid"))
         .select("encounter_id", "patient_id")
@@ -208,7 +206,7 @@ def patient_visit_summary(patients: DataFrame, encounters: DataFrame, encounter_
         diagnosed, "patient_id", "left"
     )
     def zero(c: str):
-        return F.coalesce(F.col(c), _ZERO).cast("long").alias(c)
+        return F.coalesce(F.col(c), F.lit(0).cast("long")).cast("long").alias(c)
 
     return out.select(
         "patient_id", "patient_nm", zero("n_encounters"), zero("n_valid"), "first_start", "last_start",
@@ -229,7 +227,7 @@ def duplicate_patient_clusters(patients: DataFrame) -> DataFrame:
     )
     clusters = (
         keyed.groupBy("name_key", "dob")
-        .agg(F.min("patient_id").alias("cluster_id"), F.count(_ONE).alias("cluster_size"))
+        .agg(F.min("patient_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
         .where(F.col("cluster_size") >= 2)
     )
     return keyed.join(clusters, ["name_key", "dob"]).select(

@@ -15,15 +15,13 @@ from wardlens.functions.validity import not_deleted, valid_encounter
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ranking import dense_rank_desc
 
-_ONE = F.lit(1)
-
 
 def provider_encounter_counts(encounters: DataFrame, min_count: int | None = None) -> DataFrame:
     """Encounters per provider id (NULL and unknown ids included), busiest first.
 
     With ``min_count``, only providers with more than that many encounters.
     """
-    counts = encounters.groupBy("provider_id").agg(F.count(_ONE).alias("n_encounters"))
+    counts = encounters.groupBy("provider_id").agg(F.count(F.lit(1)).alias("n_encounters"))
     if min_count is not None:
         counts = counts.where(F.col("n_encounters") > min_count)
     return counts.orderBy(F.col("n_encounters").desc()).select("n_encounters", "provider_id")
@@ -38,7 +36,7 @@ def provider_workload_ranking(providers: DataFrame, encounters: DataFrame, as_of
     counts = (
         encounters.where(valid_encounter(as_of) & F.col("provider_id").isNotNull())
         .groupBy("provider_id")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     per_provider = providers.select("provider_id", "provider_nm", "title").join(counts, "provider_id", "left")
     groups = per_provider.groupBy("provider_nm", "title").agg(
@@ -142,14 +140,14 @@ def providers_per_patient(encounters: DataFrame, patients: DataFrame, as_of=None
 def provider_title_workload(providers: DataFrame, encounters: DataFrame, as_of=None) -> DataFrame:
     """Providers, valid encounters and distinct patients per stored credential, zeros kept."""
     prov = providers.select("provider_id", "title")
-    n_providers = prov.groupBy("title").agg(F.count(_ONE).alias("n_providers"))
+    n_providers = prov.groupBy("title").agg(F.count(F.lit(1)).alias("n_providers"))
     valid = encounters.where(valid_encounter(as_of) & F.col("provider_id").isNotNull()).select(
         "provider_id", "patient_id"
     )
     per_title = (
         valid.join(broadcast_if_small(prov), "provider_id")
         .groupBy("title")
-        .agg(F.count(_ONE).alias("n_enc"), F.countDistinct("patient_id").alias("n_pat"))
+        .agg(F.count(F.lit(1)).alias("n_enc"), F.countDistinct("patient_id").alias("n_pat"))
         .withColumnRenamed("title", "_title")
     )
     joined = n_providers.join(per_title, n_providers["title"].eqNullSafe(per_title["_title"]), "left")
@@ -167,7 +165,7 @@ def provider_patient_panel(encounters: DataFrame, as_of=None) -> DataFrame:
         encounters.where(valid_encounter(as_of) & F.col("provider_id").isNotNull())
         .groupBy("provider_id", "patient_id")
         .agg(
-            F.count(_ONE).alias("n_encounters"),
+            F.count(F.lit(1)).alias("n_encounters"),
             F.min("start_dts").alias("first_start"),
             F.max("start_dts").alias("last_start"),
         )

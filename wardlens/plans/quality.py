@@ -11,8 +11,6 @@ from wardlens.operators.joins import broadcast_if_small, presence_flag
 from wardlens.sources.schemas import ENCOUNTER_COLUMNS
 from wardlens.sources.tables import ClinicalTables
 
-_ONE = F.lit(1)
-
 
 def tag_encounter_defects(encounters: DataFrame, patients: DataFrame, providers: DataFrame,
                           departments: DataFrame, as_of=None, keep_flags: bool = False) -> DataFrame:
@@ -51,7 +49,7 @@ def encounter_defect_summary(encounters: DataFrame, patients: DataFrame, provide
     tagged = tag_encounter_defects(encounters, patients, providers, departments, as_of, keep_flags=True)
     names = DEFECTS + ["invalid"]
     counted = tagged.withColumn("invalid", ~F.col("is_valid")).agg(
-        F.count(_ONE).alias("_total"), *[F.sum(F.col(n).cast("long")).alias(n) for n in names]
+        F.count(F.lit(1)).alias("_total"), *[F.sum(F.col(n).cast("long")).alias(n) for n in names]
     )
     total = F.col("_total")
     rows = F.array(*[
@@ -87,7 +85,7 @@ def reference_orphans(referring: DataFrame, column: str, referred: DataFrame, ke
     The referring ids are counted first, so a hot id is one row before the
     join; the referred keys are then looked up once per distinct id.
     """
-    ids = referring.groupBy(F.col(column).alias("_id")).agg(F.count(_ONE).alias("_n"))
+    ids = referring.groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
     keys = presence_flag(referred.select(F.col(key).alias("_id")), "_id", "_hit")
     looked = ids.join(keys, "_id", "left")
     dangling = F.col("_id").isNotNull() & F.col("_hit").isNull()
@@ -95,7 +93,7 @@ def reference_orphans(referring: DataFrame, column: str, referred: DataFrame, ke
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_null"),
         F.coalesce(F.sum(F.when(dangling, F.col("_n"))), F.lit(0)).cast("long").alias("n_orphan"),
-        F.count(F.when(dangling, _ONE)).alias("n_orphan_ids"),
+        F.count(F.when(dangling, F.lit(1))).alias("n_orphan_ids"),
     ).select(F.lit(label).alias("from_column"), F.lit(to_table).alias("to_table"), "*")
 
 
@@ -115,7 +113,7 @@ def column_null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column of ``df``: rows, NULLs, NULL share and exact distinct non-NULL values."""
     cols = df.columns
     stats = df.agg(
-        F.count(_ONE).alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
         *[F.countDistinct(F.col(c)).alias(f"_nd{i}") for i, c in enumerate(cols)],
     )
