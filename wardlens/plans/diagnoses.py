@@ -144,14 +144,14 @@ def diagnosis_cohort_sizes(diagnoses: DataFrame, encounter_diagnoses: DataFrame,
 
 
 def approx_diagnosis_patient_counts(encounter_diagnoses: DataFrame, encounters: DataFrame, as_of=None,
-                                    rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct patients per diagnosis id over valid encounters (HyperLogLog++)."""
+                                    lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct patients per diagnosis id over valid encounters (HLL sketches)."""
     valid = encounters.where(valid_encounter(as_of)).select("encounter_id", "patient_id")
     return (
         encounter_diagnoses.select("encounter_id", "diagnosis_id")
         .join(valid, "encounter_id")
         .groupBy("diagnosis_id")
-        .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("n_patients_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k)).cast("double").alias("n_patients_approx"))
     )
 
 

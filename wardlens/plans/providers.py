@@ -186,14 +186,16 @@ def provider_namesake_groups(providers: DataFrame) -> DataFrame:
     )
 
 
-def approx_patients_per_provider(encounters: DataFrame, as_of=None, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct patients per provider over valid encounters (HyperLogLog++).
+def approx_patients_per_provider(encounters: DataFrame, as_of=None, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct patients per provider over valid encounters (HLL sketches).
 
-    Each group keeps a fixed-size sketch instead of its patient ids, so the
-    cost does not grow with the busiest provider's patient count.
+    Each group keeps a bounded, mergeable sketch instead of its patient ids,
+    so the cost does not grow with the busiest provider's patient count. Small
+    groups stay in the sketch's exact list mode, so they are not off by one;
+    ``lg_config_k`` 12 gives about 1.6% relative standard error for large ones.
     """
     return (
         encounters.where(valid_encounter(as_of) & F.col("provider_id").isNotNull())
         .groupBy("provider_id")
-        .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("n_patients_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k)).cast("double").alias("n_patients_approx"))
     )
