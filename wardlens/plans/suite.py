@@ -8,6 +8,7 @@ skips done analyses without touching them and completes the rest.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,15 @@ def _done_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/_done/{name}"
 
 
+def completed(spark: SparkSession, out_dir: str) -> dict[str, int]:
+    """Row counts of the analyses with a committed completion record (at most one per analysis)."""
+    try:
+        done = spark.read.schema(_DONE_SCHEMA).json(f"{out_dir.rstrip('/')}/_done/*")
+    except AnalysisException:
+        return {}
+    return {r.analysis: r.n_rows for r in done.where(F.col("analysis").isin(*ANALYSES)).collect()}
+
+
 def is_done(spark: SparkSession, out_dir: str, name: str) -> bool:
     """Whether ``name`` has a committed completion record."""
     try:
@@ -79,13 +89,22 @@ def run_analysis(spark: SparkSession, tables: ClinicalTables, out_dir: str, name
     )
 
 
-def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir: str, as_of) -> DataFrame:
-    """Run every analysis not yet done into ``out_dir``; return (analysis, n_rows) for all of them."""
-    for name in ANALYSES:
-        if not is_done(spark, out_dir, name):
-            run_analysis(spark, tables, out_dir, name, as_of)
-    done = spark.read.schema(_DONE_SCHEMA).json(f"{out_dir.rstrip('/')}/_done/*")
-    return done.where(F.col("analysis").isin(*ANALYSES)).select("analysis", "n_rows")
+def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir: str, as_of,
+                          parallelism: int = 4) -> DataFrame:
+    """Run every analysis not yet done into ``out_dir``; return (analysis, n_rows) for all of them.
+
+    Pending analyses are submitted from ``parallelism`` threads, so several
+    small Spark jobs share the cluster instead of running one after another.
+    """
+    done = completed(spark, out_dir)
+    pending = [name for name in ANALYSES if name not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(run_analysis, spark, tables, out_dir, name, as_of) for name in pending]:
+            future.result()
+    finished = completed(spark, out_dir)
+    return spark.createDataFrame(
+        [(name, finished[name]) for name in ANALYSES if name in finished], _DONE_SCHEMA
+    )
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
