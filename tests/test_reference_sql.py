@@ -82,6 +82,8 @@ CASES = {
     "duration_label_summary": "duration_label_summary",
     "provider_share_components": "provider_share_components",
     "duplicate_patient_clusters": "duplicate_patient_clusters",
+    "readmission_rates": "readmission_rates",
+    "provider_monthly_workload": "provider_monthly_workload",
 }
 
 # Jobs that write tables: they get a fresh store folder.
@@ -105,6 +107,15 @@ def _folder(data_root: str, name: str) -> str:
     return path
 
 
+def test_catalog_tables_read_like_folders(spark, data_root):
+    path = _folder(data_root, "sf0.001")
+    for name in ("departments", "encounters"):
+        spark.read.parquet(f"{path}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    via_catalog = jobs.admission_periods(spark, "catalog:global_temp").collect()
+    assert as_multiset(via_catalog) == as_multiset(jobs.admission_periods(spark, path).collect())
+    assert jobs.department_count(spark, "catalog:global_temp").first()[0] == 24
+
+
 def test_every_sql_file_is_used():
     used = set(CASES.values()) | set(WRITING.values())
     assert set(available()) == used

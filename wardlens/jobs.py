@@ -310,6 +310,15 @@ def readmissions(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataF
     return enc.readmissions(_t(spark, tables_dir).encounters, days, as_of)
 
 
+def readmission_rates(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return enc.readmission_rates(t.encounters, t.departments, days, as_of)
+
+
+def provider_monthly_workload(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+    return pv.provider_monthly_workload(_t(spark, tables_dir).encounters, as_of)
+
+
 def provider_title_workload(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.provider_title_workload(t.providers, t.encounters, as_of)

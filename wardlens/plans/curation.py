@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,16 @@ def load_clinical_tables(spark: SparkSession, tables_dir: str, store_dir: str) -
 
     All schemas are checked before anything is written, so a mismatch fails
     the job with the store untouched. Each table is written unchanged with
-    overwrite semantics, so a rerun replaces it. Returns per-table statistics
+    overwrite semantics, so a rerun replaces it; the nine writes are submitted
+    from a few threads so they share the cluster. Returns per-table statistics
     computed from the written copies.
     """
     raw = {name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS}
-    for name, df in raw.items():
-        df.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/{name}")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        writes = [pool.submit(df.write.mode("overwrite").parquet, f"{store_dir.rstrip('/')}/{name}")
+                  for name, df in raw.items()]
+        for w in writes:
+            w.result()
     parts = [table_stats(spark.read.parquet(f"{store_dir.rstrip('/')}/{name}"), name) for name in raw]
     out = parts[0]
     for p in parts[1:]:

@@ -256,29 +256,21 @@ def department_gender_mix(encounters: DataFrame, departments: DataFrame, patient
     )
 
 
-def readmissions(encounters: DataFrame, days: int = 30, as_of=None) -> DataFrame:
-    """For each discharged valid encounter, the patient's next valid admission within ``days``.
-
-    The next admission is the earliest valid start strictly after the discharge
-    (ties to the smallest encounter id); it is a readmission when it starts no
-    later than ``days`` after the discharge. Admissions and discharges are
-    merged into one time-ordered sequence per patient and each discharge looks
-    forward to the next admission, split by range so one frequent visitor never
-    lands in a single task.
-    """
-    valid = encounters.where(valid_encounter(as_of)).select("encounter_id", "patient_id", "start_dts", "end_dts")
+def _next_admissions(encounters: DataFrame, days: int, as_of, carry: list[str]) -> DataFrame:
+    valid = encounters.where(valid_encounter(as_of)).select(
+        "encounter_id", "patient_id", "start_dts", "end_dts", *carry
+    )
     admits = valid.select(
         "patient_id", F.col("start_dts").alias("t"), F.lit(0).alias("kind"),
-        F.col("encounter_id").alias("eid"),
+        F.col("encounter_id").alias("eid"), *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in carry],
     )
     index = valid.where(F.col("end_dts").isNotNull() & (F.col("end_dts") >= F.col("start_dts")))
     discharges = index.select(
         "patient_id", F.col("end_dts").alias("t"), F.lit(1).alias("kind"),
-        F.col("encounter_id").alias("eid"),
+        F.col("encounter_id").alias("eid"), *carry,
     )
-    events = admits.unionByName(discharges)
     looked = grouped_next(
-        events, ["patient_id"], [("t", False), ("kind", False), ("eid", False)],
+        admits.unionByName(discharges), ["patient_id"], [("t", False), ("kind", False), ("eid", False)],
         is_candidate=F.col("kind") == 0, value_cols=["eid", "t"],
     ).where(F.col("kind") == 1)
     within = F.col("next_t") <= F.col("t") + F.make_dt_interval(F.lit(days))
@@ -289,5 +281,36 @@ def readmissions(encounters: DataFrame, days: int = 30, as_of=None) -> DataFrame
         F.when(within, F.col("next_eid")).alias("next_encounter_id"),
         F.when(within, F.col("next_t")).alias("next_start_dts"),
         F.coalesce(within, F.lit(False)).alias("is_readmitted"),
+        *carry,
     )
 
+
+def readmissions(encounters: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    """For each discharged valid encounter, the patient's next valid admission within ``days``.
+
+    The next admission is the earliest valid start strictly after the discharge
+    (ties to the smallest encounter id); it is a readmission when it starts no
+    later than ``days`` after the discharge. Admissions and discharges are
+    merged into one time-ordered sequence per patient and each discharge looks
+    forward to the next admission, split by range so one frequent visitor never
+    lands in a single task.
+    """
+    return _next_admissions(encounters, days, as_of, [])
+
+
+def readmission_rates(encounters: DataFrame, departments: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    """Per department of the index stay and year of discharge: discharges, readmissions and their rate."""
+    looked = _next_admissions(encounters, days, as_of, ["department_id"])
+    rates = looked.groupBy("department_id", F.year("end_dts").cast("long").alias("discharge_year")).agg(
+        F.count(F.lit(1)).alias("n_discharges"),
+        F.sum(F.col("is_readmitted").cast("long")).alias("n_readmitted"),
+    )
+    names = broadcast_if_small(departments.select("department_id", "department_nm"))
+    return rates.join(names, "department_id", "left").select(
+        "department_id",
+        "department_nm",
+        "discharge_year",
+        "n_discharges",
+        "n_readmitted",
+        (F.col("n_readmitted") / F.col("n_discharges")).cast("double").alias("readmission_rate"),
+    )

@@ -172,6 +172,15 @@ def provider_patient_panel(encounters: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def provider_monthly_workload(encounters: DataFrame, as_of=None) -> DataFrame:
+    """Valid encounters and distinct patients per provider id and calendar month of admission."""
+    return (
+        encounters.where(valid_encounter(as_of) & F.col("provider_id").isNotNull())
+        .groupBy("provider_id", F.trunc(F.to_date("start_dts"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_encounters"), F.countDistinct("patient_id").alias("n_patients"))
+    )
+
+
 def provider_namesake_groups(providers: DataFrame) -> DataFrame:
     """Provider names, compared exactly, held by two or more provider ids."""
     return (

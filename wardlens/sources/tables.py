@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from wardlens.sources.schemas import TABLE_SCHEMAS
 
 
+# A tables location naming a catalog database instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
+
 class SchemaMismatchError(ValueError):
     """A table's stored columns or types differ from its declaration."""
 
@@ -41,9 +45,16 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one clinical table and return its declared columns in declared order."""
+    """Read one clinical table and return its declared columns in declared order.
+
+    ``tables_dir`` is a folder of Parquet tables, or ``catalog:<database>`` to
+    read the tables registered in a catalog database (``<database>.<name>``).
+    """
     declared = TABLE_SCHEMAS[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
+    if tables_dir.startswith(CATALOG_PREFIX):
+        df = spark.table(f"{tables_dir[len(CATALOG_PREFIX):]}.{name}")
+    else:
+        df = spark.read.parquet(table_path(tables_dir, name))
     check_schema(name, df.schema, declared)
     return df.select(*declared.fieldNames())
 
