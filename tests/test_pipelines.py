@@ -160,3 +160,12 @@ def test_approximate_counts_within_bounds(spark, data_root, job, key):
     errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_default_folders_are_keyed_by_inputs(spark):
+    a = jobs.work_dir(spark, "reports", "/data/a", "2020-01-01 00:00:00")
+    b = jobs.work_dir(spark, "reports", "/data/b", "2020-01-01 00:00:00")
+    c = jobs.work_dir(spark, "reports", "/data/a", "2021-01-01 00:00:00")
+    assert len({a, b, c}) == 3
+    assert a == jobs.work_dir(spark, "reports", "/data/a", "2020-01-01 00:00:00")
+    assert a.startswith(spark.sparkContext.getCheckpointDir())

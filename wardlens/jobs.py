@@ -9,6 +9,8 @@ the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.graph import bipartite_components
@@ -28,12 +30,17 @@ from wardlens.streaming import feed
 REPORT_AS_OF = "2020-01-01 00:00:00"
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for job output inside the cluster's shared checkpoint folder."""
+def work_dir(spark: SparkSession, name: str, *inputs) -> str:
+    """A folder for job output inside the cluster's shared checkpoint folder.
+
+    The folder is keyed by the job's inputs (tables folder, cut-off), so a
+    restartable job resumes only its own run and never another input's state.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass store_dir")
-    return f"{root.rstrip('/')}/wardlens/{name}"
+    digest = hashlib.sha1(repr(inputs).encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/wardlens/{name}-{digest}"
 
 
 def _t(spark: SparkSession, tables_dir: str) -> ClinicalTables:
@@ -364,7 +371,7 @@ def quarantine_bad_encounters(spark, tables_dir, store_dir: str | None = None, a
     of ``<store>/encounter_triage/destination=clean`` and ``destination=quarantine``.
     """
     t = _t(spark, tables_dir)
-    root = f"{store_dir or work_dir(spark, 'curated')}/encounter_triage"
+    root = f"{store_dir or work_dir(spark, 'curated', tables_dir, str(as_of))}/encounter_triage"
     tagged = qa.tag_encounter_defects(t.encounters, t.patients, t.providers, t.departments, as_of)
     qa.triage_encounters(tagged).write.mode("overwrite").partitionBy("destination").parquet(root)
     return spark.read.parquet(root).select("encounter_id", "is_valid", "defects")
@@ -373,13 +380,13 @@ def quarantine_bad_encounters(spark, tables_dir, store_dir: str | None = None, a
 # Curation ------------------------------------------------------------------------------
 
 def load_clinical_tables(spark, tables_dir, store_dir: str | None = None) -> DataFrame:
-    return cur.load_clinical_tables(spark, tables_dir, store_dir or work_dir(spark, "raw"))
+    return cur.load_clinical_tables(spark, tables_dir, store_dir or work_dir(spark, "raw", tables_dir))
 
 
 def curate_encounters(spark, tables_dir, store_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the written current-encounter table and return it."""
     t = _t(spark, tables_dir)
-    root = f"{store_dir or work_dir(spark, 'curated')}/encounters_current"
+    root = f"{store_dir or work_dir(spark, 'curated', tables_dir)}/encounters_current"
     return cur.write_current_encounters(spark, t.encounters, t.encounter_updates, root)
 
 
@@ -395,7 +402,7 @@ def encounter_change_history(spark, tables_dir) -> DataFrame:
 
 def encounter_facts_build(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    path = f"{store_dir or work_dir(spark, 'curated')}/encounter_facts"
+    path = f"{store_dir or work_dir(spark, 'curated', tables_dir, str(as_of))}/encounter_facts"
     cur.encounter_facts(t.encounters, t.patients, t.providers, t.departments, t.gender_codes, as_of) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -403,27 +410,28 @@ def encounter_facts_build(spark, tables_dir, store_dir: str | None = None, as_of
 
 def diagnosis_facts_build(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    path = f"{store_dir or work_dir(spark, 'curated')}/diagnosis_facts"
+    path = f"{store_dir or work_dir(spark, 'curated', tables_dir, str(as_of))}/diagnosis_facts"
     cur.diagnosis_facts(t.encounter_diagnoses, t.diagnoses, t.encounters, t.providers, as_of) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def clinical_report_suite(spark, tables_dir, out_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
-    return suite.clinical_report_suite(spark, _t(spark, tables_dir), out_dir or work_dir(spark, "reports"), as_of)
+    out = out_dir or work_dir(spark, "reports", tables_dir, str(as_of))
+    return suite.clinical_report_suite(spark, _t(spark, tables_dir), out, as_of)
 
 
 # Streaming --------------------------------------------------------------------------------
 
 def encounter_updates_stream_upsert(spark, tables_dir, store_dir: str | None = None) -> DataFrame:
-    root = store_dir or work_dir(spark, "stream_current_encounters")
+    root = store_dir or work_dir(spark, "stream_current_encounters", tables_dir)
     return feed.stream_current_encounters(
         spark, _t(spark, tables_dir).encounters, table_path(tables_dir, "encounter_updates"), root
     )
 
 
 def department_admissions_stream(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
-    root = store_dir or work_dir(spark, "stream_department_admissions")
+    root = store_dir or work_dir(spark, "stream_department_admissions", tables_dir, str(as_of))
     return feed.stream_department_admissions(
         spark, _t(spark, tables_dir).encounters, table_path(tables_dir, "encounter_updates"), root, as_of
     )
