@@ -169,3 +169,27 @@ def test_default_folders_are_keyed_by_inputs(spark):
     assert len({a, b, c}) == 3
     assert a == jobs.work_dir(spark, "reports", "/data/a", "2020-01-01 00:00:00")
     assert a.startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_stay_percentiles_within_rank_error(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    got = {r.department_id: r for r in jobs.length_of_stay_percentiles(spark, path).collect()}
+    valid = "deleted_ind <> 1 AND start_dts IS NOT NULL AND start_dts <= TIMESTAMP '2020-01-01 00:00:00'"
+    hours = "date_diff('day', CAST(start_dts AS DATE), CAST(end_dts AS DATE)) * 24 + hour(end_dts) - hour(start_dts)"
+    rows = duck_for(path).execute(
+        f"SELECT department_id, {hours} FROM encounters WHERE {valid} AND end_dts >= start_dts").fetchall()
+    by_dept = {}
+    for d, h in rows:
+        by_dept.setdefault(d, []).append(h)
+    assert set(got) == set(by_dept)
+    for d, values in by_dept.items():
+        values.sort()
+        n = len(values)
+        r = got[d]
+        assert r.n_stays == n
+        assert abs(r.mean_hours - sum(values) / n) < 1e-6
+        for p, v in ((0.5, r.median_hours), (0.9, r.p90_hours)):
+            # The returned value's rank lies within one position of the target rank.
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 1 <= p * n <= hi + 1

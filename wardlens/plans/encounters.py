@@ -220,6 +220,34 @@ def encounter_length_of_stay(encounters: DataFrame, patients: DataFrame) -> Data
     )
 
 
+def length_of_stay_percentiles(encounters: DataFrame, departments: DataFrame, as_of=None,
+                               accuracy: int = 10000) -> DataFrame:
+    """Per department: stays, mean, median and 90th percentile of stay hours over valid encounters.
+
+    Only stays that end at or after their start count. Percentiles come from a
+    bounded quantile sketch per department (rank error at most 1/``accuracy``
+    of the stays), so a department with a third of all visits holds no list
+    of its values.
+    """
+    stays = encounters.where(
+        valid_encounter(as_of) & F.col("end_dts").isNotNull() & (F.col("end_dts") >= F.col("start_dts"))
+    ).select("department_id", hours_crossed("start_dts", "end_dts").alias("h"))
+    summary = stays.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("n_stays"),
+        F.avg("h").alias("mean_hours"),
+        F.percentile_approx("h", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    names = broadcast_if_small(departments.select("department_id", "department_nm"))
+    return summary.join(names, "department_id", "left").select(
+        "department_id",
+        "department_nm",
+        "n_stays",
+        "mean_hours",
+        F.col("_q")[0].cast("long").alias("median_hours"),
+        F.col("_q")[1].cast("long").alias("p90_hours"),
+    )
+
+
 def department_monthly_admissions(encounters: DataFrame, departments: DataFrame, as_of=None) -> DataFrame:
     """Valid admissions and distinct patients per department and calendar month."""
     valid = encounters.where(valid_encounter(as_of)).select(
