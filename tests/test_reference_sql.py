@@ -132,9 +132,10 @@ def test_report_matches_reference_sql(spark, data_root, folder, job):
         assert got, "the report should not be empty on the odd tables"
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job", sorted(WRITING))
-def test_writing_job_matches_reference_sql(spark, data_root, scratch, job):
-    path = _folder(data_root, "sf0.001")
+def test_writing_job_matches_reference_sql(spark, data_root, scratch, folder, job):
+    path = _folder(data_root, folder)
     store = tempfile.mkdtemp(prefix=f"{job}-", dir=scratch)
     got = as_multiset(getattr(jobs, job)(spark, path, store_dir=store).collect())
     expected = as_multiset(duck_for(path).execute(reference_sql(WRITING[job])).fetchall())
