@@ -84,6 +84,7 @@ CASES = {
     "duplicate_patient_clusters": "duplicate_patient_clusters",
     "readmission_rates": "readmission_rates",
     "provider_monthly_workload": "provider_monthly_workload",
+    "diagnosis_monthly_incidence": "diagnosis_monthly_incidence",
 }
 
 # Jobs that write tables: they get a fresh store folder.

@@ -317,6 +317,11 @@ def readmissions(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataF
     return enc.readmissions(_t(spark, tables_dir).encounters, days, as_of)
 
 
+def diagnosis_monthly_incidence(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return dx.diagnosis_monthly_incidence(t.encounter_diagnoses, t.encounters, as_of)
+
+
 def length_of_stay_percentiles(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.length_of_stay_percentiles(t.encounters, t.departments, as_of)

@@ -143,6 +143,24 @@ def diagnosis_cohort_sizes(diagnoses: DataFrame, encounter_diagnoses: DataFrame,
     )
 
 
+def diagnosis_monthly_incidence(encounter_diagnoses: DataFrame, encounters: DataFrame, as_of=None) -> DataFrame:
+    """New cases per diagnosis and month: patients whose first valid encounter carrying it began then.
+
+    Each (patient, diagnosis) pair is reduced to its earliest admission first,
+    so a patient with many visits adds one row per diagnosis, not per visit.
+    """
+    valid = encounters.where(valid_encounter(as_of)).select("encounter_id", "patient_id", "start_dts")
+    first = (
+        encounter_diagnoses.select("encounter_id", "diagnosis_id")
+        .join(valid, "encounter_id")
+        .groupBy("patient_id", "diagnosis_id")
+        .agg(F.min("start_dts").alias("first_start"))
+    )
+    return first.groupBy("diagnosis_id", F.trunc(F.to_date("first_start"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_new_patients")
+    )
+
+
 def approx_diagnosis_patient_counts(encounter_diagnoses: DataFrame, encounters: DataFrame, as_of=None,
                                     lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct patients per diagnosis id over valid encounters (HLL sketches)."""

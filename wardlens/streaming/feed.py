@@ -22,6 +22,11 @@ from wardlens.sources import versioned
 from wardlens.sources.schemas import CURRENT_ENCOUNTER_COLUMNS, ENCOUNTER_UPDATES
 
 
+# Feed files taken per micro-batch. Every batch rewrites the current table, so
+# fewer, larger batches cost less; the merge does not depend on batch size.
+FILES_PER_BATCH = 256
+
+
 def source_glob(path: str) -> str:
     """A glob matching exactly ``path``, whether it is one file or a folder of part files.
 
@@ -60,7 +65,7 @@ def _initial_state(encounters: DataFrame) -> DataFrame:
 
 
 def stream_current_encounters(spark: SparkSession, encounters: DataFrame, updates_path: str,
-                              table_root: str, files_per_batch: int = 1) -> DataFrame:
+                              table_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Upsert every feed batch into the current encounter table; return the table after the feed.
 
     ``encounters`` is the state before the first batch. Stopping at any point
@@ -93,7 +98,7 @@ def daily_admissions(encounters: DataFrame, as_of=None) -> DataFrame:
 
 
 def stream_department_admissions(spark: SparkSession, encounters: DataFrame, updates_path: str,
-                                 table_root: str, as_of=None, files_per_batch: int = 1) -> DataFrame:
+                                 table_root: str, as_of=None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep valid admissions per department and day current while encounter versions stream in.
 
     Each batch retracts the counts of the versions it replaces and adds those
