@@ -107,26 +107,26 @@ def grouped_next(df: DataFrame, group_cols: Sequence[str], order: Order,
     keys = [_PID, *group_cols]
 
     # Looking backwards in reversed order makes the frame grow from the start,
-    # which Spark evaluates incrementally.
-    local_w = Window.partitionBy(*keys).orderBy(*sort_exprs(order, reverse=True)).rowsBetween(
-        Window.unboundedPreceding, -1
+    # which Spark evaluates incrementally. The same pass also finds the first
+    # candidate of each (partition, group), over the whole window partition.
+    reverse = Window.partitionBy(*keys).orderBy(*sort_exprs(order, reverse=True))
+    local = split.withColumn(
+        "_local_next", F.last("_cand", ignorenulls=True).over(reverse.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn(
+        "_part_first",
+        F.last("_cand", ignorenulls=True).over(
+            reverse.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ),
     )
-    local = split.withColumn("_local_next", F.last("_cand", ignorenulls=True).over(local_w))
-
-    # First candidate of each (partition, group): min over the order expressions.
-    firsts = split.where(F.col("_cand").isNotNull()).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_exprs(order)))
-    ).where(F.col("_rn") == 1).select(*keys, F.col("_cand").alias("_first"))
-    # Each partition's groups need the first candidate of a later partition. Only
-    # the last group of a partition can continue into later ones, so after the
-    # filter at most one row per partition remains.
-    present = split.select(*keys).distinct()
+    # Each (partition, group) needs the first candidate of a later partition.
+    # Only the last group of a partition continues into later ones, so after
+    # the filter at most one row per partition remains.
+    per_part = local.groupBy(*keys).agg(F.first("_part_first", ignorenulls=True).alias("_first"))
     later_w = Window.partitionBy(*group_cols).orderBy(F.col(_PID).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = (
-        present.join(firsts, on=keys, how="left")
-        .withColumn("_carry", F.last("_first", ignorenulls=True).over(later_w))
+        per_part.withColumn("_carry", F.last("_first", ignorenulls=True).over(later_w))
         .where(F.col("_carry").isNotNull())
         .select(*keys, "_carry")
     )
