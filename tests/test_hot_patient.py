@@ -26,6 +26,7 @@ REPORTS = {
     "readmission_rates": "readmission_rates",
     "providers_per_patient": "providers_per_patient",
     "patient_visit_summary": "patient_visit_summary",
+    "patient_admission_gaps": "patient_admission_gaps",
 }
 
 

@@ -85,6 +85,7 @@ CASES = {
     "readmission_rates": "readmission_rates",
     "provider_monthly_workload": "provider_monthly_workload",
     "diagnosis_monthly_incidence": "diagnosis_monthly_incidence",
+    "patient_admission_gaps": "patient_admission_gaps",
 }
 
 # Jobs that write tables: they get a fresh store folder.

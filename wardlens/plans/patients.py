@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.dates import DAYS_PER_YEAR, HOURS_PER_YEAR, days_crossed, hours_crossed, years_crossed
 from wardlens.functions.text import name_key
-from wardlens.functions.validity import as_of_column, is_valid_encounter
+from wardlens.functions.validity import as_of_column, is_valid_encounter, valid_encounter
 from wardlens.operators.joins import broadcast_if_small
-from wardlens.operators.ordered import grouped_row_number, repeat_rows
+from wardlens.operators.ordered import grouped_next, grouped_row_number, repeat_rows
 from wardlens.operators.ranking import first_rank_ties, tie_ranks
 from wardlens.sources.staging import staged_table
 
@@ -72,6 +72,27 @@ def encounter_row_numbers(encounters: DataFrame) -> DataFrame:
     ).select("encounter_id", "patient_id", "start_dts", "row_num")
 
 
+def patient_admission_gaps(encounters: DataFrame, as_of=None) -> DataFrame:
+    """Per patient with two or more valid admissions: the gaps in days between consecutive ones.
+
+    A gap is the midnights crossed from one admission to the next (admissions
+    ordered by start, then encounter id, so equal starts give a gap of 0).
+    Each admission looks forward to the next with the range-split look-up, so
+    a frequent visitor does not gather in one task.
+    """
+    valid = encounters.where(valid_encounter(as_of)).select("encounter_id", "patient_id", "start_dts")
+    paired = grouped_next(
+        valid, ["patient_id"], [("start_dts", False), ("encounter_id", False)],
+        is_candidate=F.lit(True), value_cols=["start_dts"],
+    ).where(F.col("next_start_dts").isNotNull())
+    gaps = paired.select("patient_id", days_crossed("start_dts", "next_start_dts").alias("gap"))
+    return gaps.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("n_gaps"),
+        F.max("gap").alias("max_gap_days"),
+        F.avg("gap").alias("mean_gap_days"),
+    )
+
+
 def patient_ages(patients: DataFrame, as_of=None) -> DataFrame:
     """Each patient's age at ``as_of`` five ways.
 
