@@ -127,3 +127,11 @@ def test_components_match_brute_force(spark):
         groups.setdefault(find(("a", a)), set()).add(a)
     expected = {a: (min(members), len(members)) for members in groups.values() for a in members}
     assert got == expected
+
+
+def test_components_of_a_long_chain(spark):
+    # Providers 1..200 linked in a line through made-up patients: the longest path is long.
+    edges = [(i, 1000 + i) for i in range(1, 201)] + [(i + 1, 1000 + i) for i in range(1, 200)]
+    got = {r[0]: (r[1], r[2]) for r in bipartite_components(
+        spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert got == {i: (1, 200) for i in range(1, 201)}

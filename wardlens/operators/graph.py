@@ -4,10 +4,12 @@ Providers who share a patient are linked; rather than materialising every
 pair of providers of a patient (quadratic in a busy patient's providers), the
 labels flow over the provider-patient edges themselves: each patient takes
 the smallest label of its providers, then each provider the smallest label of
-its patients. Labels stop changing after as many rounds as the longest
-shortest path, and each provider ends with the smallest provider id it can
-reach. Every round is checkpointed, which cuts the lineage and lets a lost
-executor recompute only the current round.
+its patients. A label is always the id of a provider in the same network,
+so each round then also jumps every provider to its label's own label, which
+halves the remaining distance and keeps the number of rounds near the
+logarithm of the longest path instead of the path itself. Each provider ends
+with the smallest provider id it can reach. Every round is checkpointed, which
+cuts the lineage and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -27,9 +29,16 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
     while True:
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
-        new_labels = (
-            e.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("label")).checkpoint()
+        hopped = e.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("label"))
+        jumped = hopped.alias("h").join(
+            hopped.select(F.col(left).alias("_via"), F.col("label").alias("_via_label")),
+            F.col("h.label") == F.col("_via"),
+            "left",
         )
+        new_labels = jumped.select(
+            F.col(f"h.{left}").alias(left),
+            F.least(F.col("h.label"), F.coalesce(F.col("_via_label"), F.col("h.label"))).alias("label"),
+        ).checkpoint()
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), left)

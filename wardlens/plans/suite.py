@@ -90,7 +90,7 @@ def run_analysis(spark: SparkSession, tables: ClinicalTables, out_dir: str, name
 
 
 def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir: str, as_of,
-                          parallelism: int = 4) -> DataFrame:
+                          parallelism: int = 8) -> DataFrame:
     """Run every analysis not yet done into ``out_dir``; return (analysis, n_rows) for all of them.
 
     Pending analyses are submitted from ``parallelism`` threads, so several
