@@ -86,6 +86,7 @@ CASES = {
     "provider_monthly_workload": "provider_monthly_workload",
     "diagnosis_monthly_incidence": "diagnosis_monthly_incidence",
     "patient_admission_gaps": "patient_admission_gaps",
+    "department_daily_census": "department_daily_census",
 }
 
 # Jobs that write tables: they get a fresh store folder.

@@ -317,6 +317,10 @@ def readmissions(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataF
     return enc.readmissions(_t(spark, tables_dir).encounters, days, as_of)
 
 
+def department_daily_census(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+    return enc.department_daily_census(_t(spark, tables_dir).encounters, as_of)
+
+
 def patient_admission_gaps(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
     return pt.patient_admission_gaps(_t(spark, tables_dir).encounters, as_of)
 

@@ -13,7 +13,7 @@ from wardlens.functions.dates import day_range, days_crossed, hours_crossed, ts_
 from wardlens.functions.labels import DURATION_KINDS, admission_period, duration_kind, duration_label
 from wardlens.functions.validity import valid_encounter
 from wardlens.operators.joins import broadcast_if_small
-from wardlens.operators.ordered import grouped_next
+from wardlens.operators.ordered import grouped_next, grouped_prefix_sum
 from wardlens.operators.ranking import dense_rank_desc
 from wardlens.sources.schemas import ENCOUNTER_COLUMNS
 
@@ -248,6 +248,30 @@ def length_of_stay_percentiles(encounters: DataFrame, departments: DataFrame, as
     )
 
 
+def department_daily_census(encounters: DataFrame, as_of=None) -> DataFrame:
+    """Patients in a bed per department, on every day the number changes.
+
+    A stay of a valid encounter with a discharge at or after its admission
+    occupies every calendar day from its admission date to its discharge date,
+    both included. Each stay adds +1 on its admission day and -1 on the day
+    after its discharge; the census is the running sum of those changes per
+    department, and it holds until the next listed day. The running sum uses
+    the range-split prefix sum, so a department with a third of all visits is
+    spread over many tasks.
+    """
+    stays = encounters.where(
+        valid_encounter(as_of) & F.col("end_dts").isNotNull() & (F.col("end_dts") >= F.col("start_dts"))
+    )
+    changes = stays.select("department_id", F.to_date("start_dts").alias("day"), F.lit(1).alias("d")).unionByName(
+        stays.select("department_id", F.date_add(F.to_date("end_dts"), 1).alias("day"), F.lit(-1).alias("d"))
+    )
+    per_day = changes.groupBy("department_id", "day").agg(F.sum("d").cast("long").alias("change"))
+    running = grouped_prefix_sum(per_day, ["department_id"], [("day", False)], "change", "_before")
+    return running.select(
+        "department_id", "day", (F.col("_before") + F.col("change")).alias("n_in_bed")
+    ).where(F.col("change") != 0)
+
+
 def department_monthly_admissions(encounters: DataFrame, departments: DataFrame, as_of=None) -> DataFrame:
     """Valid admissions and distinct patients per department and calendar month."""
     valid = encounters.where(valid_encounter(as_of)).select(
