@@ -135,3 +135,20 @@ def test_components_of_a_long_chain(spark):
     got = {r[0]: (r[1], r[2]) for r in bipartite_components(
         spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
     assert got == {i: (1, 200) for i in range(1, 201)}
+
+
+def test_prefix_sum_with_a_null_group_across_partitions(spark):
+    rows = [(None, i, 1) for i in range(300)] + [(7, i, 2) for i in range(50)]
+    df = spark.createDataFrame(rows, "g long, t long, w long")
+    got = grouped_prefix_sum(df, ["g"], [("t", False)], "w", "before", num_partitions=6)
+    w = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("before", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("long"))
+    assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
+
+
+def test_next_with_a_null_group_across_partitions(spark):
+    rows = [(None, i, i % 50 == 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "g long, t long, c boolean")
+    got = {r.t: r.next_t for r in grouped_next(df, ["g"], [("t", False)], F.col("c"), ["t"],
+                                                  num_partitions=6).collect()}
+    assert got == {t: next((u for u in range(t + 1, 300) if u % 50 == 0), None) for t in range(300)}

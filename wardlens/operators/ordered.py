@@ -55,6 +55,13 @@ def _range_split(df: DataFrame, group_cols: Sequence[str], order: Order,
     return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _join_carry(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join the (at most one row per partition) carry table; NULL group keys match too."""
+    renamed = carry.select(*[F.col(k).alias(f"_carry_{k}") for k in keys], "_carry")
+    condition = [F.col(k).eqNullSafe(F.col(f"_carry_{k}")) for k in keys]
+    return local.join(F.broadcast(renamed), condition, "left").drop(*[f"_carry_{k}" for k in keys])
+
+
 def grouped_prefix_sum(df: DataFrame, group_cols: Sequence[str], order: Order,
                        weight: str, out_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` over earlier rows of the same group.
@@ -78,7 +85,7 @@ def grouped_prefix_sum(df: DataFrame, group_cols: Sequence[str], order: Order,
         .where(F.col("_carry").isNotNull())
         .select(*keys, "_carry")
     )
-    joined = local.join(F.broadcast(carry), on=keys, how="left")
+    joined = _join_carry(local, carry, keys)
     return joined.withColumn(
         out_col, (F.col("_local_before") + F.coalesce(F.col("_carry"), F.lit(0))).cast("long")
     ).drop("_local_before", "_carry", _PID)
@@ -130,7 +137,7 @@ def grouped_next(df: DataFrame, group_cols: Sequence[str], order: Order,
         .where(F.col("_carry").isNotNull())
         .select(*keys, "_carry")
     )
-    joined = local.join(F.broadcast(carry), on=keys, how="left")
+    joined = _join_carry(local, carry, keys)
     nxt = F.coalesce(F.col("_local_next"), F.col("_carry"))
     return joined.select(*df.columns, *[nxt[c].alias(prefix + c) for c in value_cols])
 
