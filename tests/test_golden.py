@@ -154,3 +154,17 @@ def test_gender_join_forms(spark, micro):
     assert len(inner) == 4 and len(left) == 6
     assert [r for r in right if r[0] is None] == [(None, None, None, None, "Unknown")]
     assert len(right) == 5 and len(full) == 7
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, micro):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        ages = {r[0]: (r[2], r[3], r[5], r[6]) for r in rows(jobs.patient_ages(spark, micro, as_of=AS_OF))}
+        durations = {r[0]: r[3] for r in rows(jobs.encounter_durations(spark, micro, as_of=AS_OF))}
+        on_day = sorted(r[0] for r in rows(jobs.encounters_on_day(spark, micro)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ages["Patient One"] == (66, 65, 66, 65)
+    assert durations[3] == "1 hours" and durations[6] == "-24 hours: Not possible!"
+    assert on_day == [4]
