@@ -87,6 +87,8 @@ CASES = {
     "diagnosis_monthly_incidence": "diagnosis_monthly_incidence",
     "patient_admission_gaps": "patient_admission_gaps",
     "department_daily_census": "department_daily_census",
+    "same_gender_pair_counts": "same_gender_pair_counts",
+    "diagnosis_co_occurrence": "diagnosis_co_occurrence",
 }
 
 # Jobs that write tables: they get a fresh store folder.

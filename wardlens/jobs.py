@@ -317,6 +317,15 @@ def readmissions(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataF
     return enc.readmissions(_t(spark, tables_dir).encounters, days, as_of)
 
 
+def same_gender_pair_counts(spark, tables_dir) -> DataFrame:
+    return pt.same_gender_pair_counts(_t(spark, tables_dir).patients)
+
+
+def diagnosis_co_occurrence(spark, tables_dir, title: str = "Hypertension", as_of=REPORT_AS_OF) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return dx.diagnosis_co_occurrence(t.encounter_diagnoses, t.encounters, t.diagnoses, title, as_of)
+
+
 def department_daily_census(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
     return enc.department_daily_census(_t(spark, tables_dir).encounters, as_of)
 

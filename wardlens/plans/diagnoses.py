@@ -161,6 +161,34 @@ def diagnosis_monthly_incidence(encounter_diagnoses: DataFrame, encounters: Data
     )
 
 
+def diagnosis_co_occurrence(encounter_diagnoses: DataFrame, encounters: DataFrame, diagnoses: DataFrame,
+                            title: str = "Hypertension", as_of=None) -> DataFrame:
+    """Other diagnoses of one diagnosis cohort: how many of its patients carry each, and what share.
+
+    The cohort is the patients with a valid encounter carrying a diagnosis whose
+    title matches ``title`` (case and trailing spaces ignored). Every other
+    diagnosis recorded on their valid encounters is counted once per patient.
+    The cohort is a semi join, so no pairs of diagnoses are ever formed; its
+    size is counted once and divides the counts as a constant.
+    """
+    valid = encounters.where(valid_encounter(as_of)).select("encounter_id", "patient_id")
+    carried = encounter_diagnoses.select("encounter_id", "diagnosis_id").join(valid, "encounter_id").select(
+        "patient_id", "diagnosis_id"
+    ).distinct()
+    matching = diagnoses.where(equals_loosely("title", title)).select("diagnosis_id")
+    cohort = carried.join(broadcast_if_small(matching), "diagnosis_id", "left_semi").select("patient_id").distinct()
+    others = carried.join(broadcast_if_small(matching), "diagnosis_id", "left_anti").join(
+        cohort, "patient_id", "left_semi"
+    )
+    counts = others.groupBy("diagnosis_id").agg(F.count(F.lit(1)).alias("n_patients"))
+    named = counts.join(broadcast_if_small(diagnoses.select("diagnosis_id", "code", "title")), "diagnosis_id", "left")
+    cohort_size = cohort.count()
+    return named.select(
+        "diagnosis_id", "code", "title", "n_patients",
+        (F.col("n_patients") / F.lit(max(cohort_size, 1))).cast("double").alias("cohort_share"),
+    )
+
+
 def approx_diagnosis_patient_counts(encounter_diagnoses: DataFrame, encounters: DataFrame, as_of=None,
                                     lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct patients per diagnosis id over valid encounters (HLL sketches)."""

@@ -235,6 +235,18 @@ def patient_visit_summary(patients: DataFrame, encounters: DataFrame, encounter_
     )
 
 
+def same_gender_pair_counts(patients: DataFrame) -> DataFrame:
+    """Per gender code: patients holding it and the ordered pairs of different patients they form.
+
+    The pair count n(n-1) is computed from the group size, never by listing
+    the pairs; patients with a NULL code form no pairs.
+    """
+    counts = patients.where(F.col("gender_cd").isNotNull()).groupBy("gender_cd").agg(
+        F.count(F.lit(1)).alias("n_patients")
+    )
+    return counts.withColumn("n_ordered_pairs", F.col("n_patients") * (F.col("n_patients") - 1))
+
+
 def duplicate_patient_clusters(patients: DataFrame) -> DataFrame:
     """Patient records that may be the same person, one row per record, grouped into clusters.
 
