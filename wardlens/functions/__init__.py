@@ -1,0 +1 @@
+"""Column expressions of the domain: validity, date differences, text matching and labels."""

@@ -1,0 +1 @@
+"""Declared schemas, checked table reading, staged session tables and versioned tables."""
