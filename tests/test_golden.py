@@ -168,3 +168,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, micro):
     assert ages["Patient One"] == (66, 65, 66, 65)
     assert durations[3] == "1 hours" and durations[6] == "-24 hours: Not possible!"
     assert on_day == [4]
+
+
+def test_mrn_preview_returns_distinct_rows_up_to_n(spark, micro):
+    three = rows(jobs.mrn_preview(spark, micro))
+    assert len(three) == 3 and len(set(three)) == 3
+    assert len(rows(jobs.mrn_preview(spark, micro, n=100))) == 6
