@@ -89,6 +89,7 @@ CASES = {
     "department_daily_census": "department_daily_census",
     "same_gender_pair_counts": "same_gender_pair_counts",
     "diagnosis_co_occurrence": "diagnosis_co_occurrence",
+    "provider_readmission_rates": "provider_readmission_rates",
 }
 
 # Jobs that write tables: they get a fresh store folder.

@@ -349,6 +349,11 @@ def readmission_rates(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) ->
     return enc.readmission_rates(t.encounters, t.departments, days, as_of)
 
 
+def provider_readmission_rates(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return enc.provider_readmission_rates(t.encounters, t.providers, days, as_of)
+
+
 def provider_monthly_workload(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
     return pv.provider_monthly_workload(_t(spark, tables_dir).encounters, as_of)
 

@@ -350,6 +350,28 @@ def readmissions(encounters: DataFrame, days: int = 30, as_of=None) -> DataFrame
     return _next_admissions(encounters, days, as_of, [])
 
 
+def provider_readmission_rates(encounters: DataFrame, providers: DataFrame, days: int = 30,
+                               as_of=None) -> DataFrame:
+    """Per attending provider of the index stay: discharges, readmissions within ``days`` and their rate.
+
+    Index stays without a provider form one NULL row; providers absent from
+    the provider table keep their id with a NULL name.
+    """
+    looked = _next_admissions(encounters, days, as_of, ["provider_id"])
+    rates = looked.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("n_discharges"),
+        F.sum(F.col("is_readmitted").cast("long")).alias("n_readmitted"),
+    )
+    names = broadcast_if_small(providers.select("provider_id", "provider_nm"))
+    return rates.join(names, "provider_id", "left").select(
+        "provider_id",
+        "provider_nm",
+        "n_discharges",
+        "n_readmitted",
+        (F.col("n_readmitted") / F.col("n_discharges")).cast("double").alias("readmission_rate"),
+    )
+
+
 def readmission_rates(encounters: DataFrame, departments: DataFrame, days: int = 30, as_of=None) -> DataFrame:
     """Per department of the index stay and year of discharge: discharges, readmissions and their rate."""
     looked = _next_admissions(encounters, days, as_of, ["department_id"])
