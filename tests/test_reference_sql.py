@@ -90,6 +90,7 @@ CASES = {
     "same_gender_pair_counts": "same_gender_pair_counts",
     "diagnosis_co_occurrence": "diagnosis_co_occurrence",
     "provider_readmission_rates": "provider_readmission_rates",
+    "encounter_version_changes": "encounter_version_changes",
 }
 
 # Jobs that write tables: they get a fresh store folder.

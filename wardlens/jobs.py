@@ -427,6 +427,11 @@ def encounter_state_as_of(spark, tables_dir, at=REPORT_AS_OF) -> DataFrame:
     return cur.encounter_state_as_of(t.encounters, t.encounter_updates, at)
 
 
+def encounter_version_changes(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cur.encounter_version_changes(t.encounters, t.encounter_updates)
+
+
 def encounter_change_history(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return cur.encounter_change_history(t.encounter_updates, t.encounters)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import days_crossed, hours_crossed, ts_literal, years_crossed
 from wardlens.functions.validity import is_valid_encounter
 from wardlens.operators.joins import broadcast_if_small
+from wardlens.operators.ordered import grouped_next
 from wardlens.operators.versions import merge_versions
 from wardlens.sources import versioned
 from wardlens.sources.schemas import CURRENT_ENCOUNTER_COLUMNS, TABLE_SCHEMAS
@@ -114,6 +115,41 @@ def encounter_change_history(encounter_updates: DataFrame, encounters: DataFrame
     )
 
 
+# Fields of an encounter version compared between consecutive versions.
+VERSION_FIELDS = ["patient_id", "provider_id", "department_id", "start_dts", "end_dts", "deleted_ind"]
+
+
+def encounter_version_changes(encounters: DataFrame, encounter_updates: DataFrame) -> DataFrame:
+    """Per changed encounter and consecutive pair of its versions: which fields changed.
+
+    The stored row is the first version (``from_updated_dts`` NULL), then the
+    feed versions by ``updated_dts``; exact repeats count once. ``changed``
+    lists the differing fields comma-joined, in field order ('' when a version
+    repeats its predecessor's values); NULLs compare equal. Each version looks
+    forward to the next with the range-split look-up, so an encounter with a
+    very long history does not gather in one task.
+    """
+    feed = encounter_updates.select(*CURRENT_ENCOUNTER_COLUMNS).dropDuplicates(["encounter_id", "updated_dts"])
+    stored = encounters.join(feed.select("encounter_id").distinct(), "encounter_id", "left_semi").select(
+        *[F.col(c) for c in CURRENT_ENCOUNTER_COLUMNS if c != "updated_dts"],
+        F.lit(None).cast("timestamp_ntz").alias("updated_dts"),
+    )
+    versions = stored.unionByName(feed)
+    paired = grouped_next(
+        versions, ["encounter_id"], [("updated_dts", False)], is_candidate=F.lit(True),
+        value_cols=[*VERSION_FIELDS, "updated_dts"],
+    ).where(F.col("next_updated_dts").isNotNull())
+    changed = F.concat_ws(",", *[
+        F.when(~F.col(c).eqNullSafe(F.col(f"next_{c}")), F.lit(c)) for c in VERSION_FIELDS
+    ])
+    return paired.select(
+        "encounter_id",
+        F.col("updated_dts").alias("from_updated_dts"),
+        F.col("next_updated_dts").alias("to_updated_dts"),
+        changed.alias("changed"),
+    )
+
+
 def encounter_facts(encounters: DataFrame, patients: DataFrame, providers: DataFrame,
                     departments: DataFrame, gender_codes: DataFrame, as_of=None) -> DataFrame:
     """One wide row per encounter: patient, gender, provider and department attributes,
