@@ -45,11 +45,11 @@ def load_clinical_tables(spark: SparkSession, tables_dir: str, store_dir: str) -
     All schemas are checked before anything is written, so a mismatch fails
     the job with the store untouched. Each table is written unchanged with
     overwrite semantics, so a rerun replaces it; the nine writes are submitted
-    from a few threads so they share the cluster. Returns per-table statistics
+    together from their own threads so they share the cluster. Returns per-table statistics
     computed from the written copies.
     """
     raw = {name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS}
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=len(raw)) as pool:
         writes = [pool.submit(df.write.mode("overwrite").parquet, f"{store_dir.rstrip('/')}/{name}")
                   for name, df in raw.items()]
         for w in writes:
