@@ -309,6 +309,7 @@ def department_gender_mix(encounters: DataFrame, departments: DataFrame, patient
 
 
 def _next_admissions(encounters: DataFrame, days: int, as_of, carry: list[str]) -> DataFrame:
+    """Each discharged valid stay with its next valid admission within ``days``, keeping ``carry`` columns."""
     valid = encounters.where(valid_encounter(as_of)).select(
         "encounter_id", "patient_id", "start_dts", "end_dts", *carry
     )
