@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
-from wardlens.operators.graph import bipartite_components
+from wardlens.operators import graph
+from wardlens.operators.graph import bipartite_components, connected_components
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next, grouped_prefix_sum, grouped_row_number, repeat_rows
 from wardlens.operators.ranking import dense_rank_desc, first_rank_ties, tie_ranks
@@ -137,6 +138,22 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: (1, 200) for i in range(1, 201)}
 
 
+def test_components_of_a_shuffled_chain_take_few_rounds(spark, monkeypatch):
+    ids = list(range(2000))
+    random.Random(1).shuffle(ids)
+    rounds = []
+    digest = graph._digest
+    monkeypatch.setattr(graph, "_digest", lambda edges: rounds.append(1) or digest(edges))
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in ids}
+    assert len(rounds) <= 24
+
+
+def test_components_without_links(spark):
+    links = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "a long, b long")
+    assert connected_components(links).collect() == []
+
+
 def test_prefix_sum_with_a_null_group_across_partitions(spark):
     rows = [(None, i, 1) for i in range(300)] + [(7, i, 2) for i in range(50)]
     df = spark.createDataFrame(rows, "g long, t long, w long")

@@ -1,15 +1,15 @@
-"""Connected components of a bipartite graph by iterated minimum-label propagation.
-
-Providers who share a patient are linked; rather than materialising every
-pair of providers of a patient (quadratic in a busy patient's providers), the
-labels flow over the provider-patient edges themselves: each patient takes
-the smallest label of its providers, then each provider the smallest label of
-its patients. A label is always the id of a provider in the same network,
-so each round then also jumps every provider to its label's own label, which
-halves the remaining distance and keeps the number of rounds near the
-logarithm of the longest path instead of the path itself. Each provider ends
-with the smallest provider id it can reach. Every round is checkpointed, which
-cuts the lineage and lets a lost executor recompute only the current round.
+"""Connected components of large graphs by alternating star contractions.
+
+Every round hangs each node's larger neighbours below its smallest neighbour
+(large star), then its smaller neighbours and itself below the smallest of them
+(small star). Both steps keep the components and never add edges beyond a
+constant factor, and the number of rounds grows with the logarithm of the graph
+however the ids are ordered along a path. At the end every node points straight
+at the smallest id of its component.
+
+Each step is an aggregation followed by a join. The aggregated side is stored
+before it is joined, so adaptive execution can split the edges of a very busy
+node over many tasks.
 """
 
 from __future__ import annotations
@@ -17,39 +17,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.sources.workdir import Scratch
+
+
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    both = edges.select("child", "parent").union(edges.select("parent", "child")).toDF("node", "other")
+    smallest = scratch.store(both.groupBy("node").agg(F.min("other").alias("low")))
+    return (
+        both.join(smallest, "node")
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("child"), F.least("node", "low").alias("parent"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    smallest = scratch.store(edges.groupBy("child").agg(F.min("parent").alias("low")))
+    moved = (
+        edges.join(smallest, "child")
+        .where(F.col("parent") > F.col("low"))
+        .select(F.col("parent").alias("child"), F.col("low").alias("parent"))
+    )
+    return moved.union(smallest.select("child", "low")).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum of an edge table, to see whether a round changed it."""
+    return tuple(
+        edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(child, parent))")).first()
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for every node that has a link to another node.
+
+    ``links`` holds two columns of one comparable type, the ends of each link in
+    any order; links to oneself and links with a NULL end are ignored.
+    ``component_id`` is the smallest node id reachable, itself included.
+    """
+    scratch = Scratch(links.sparkSession)
+    a, b = (F.col(c) for c in links.columns[:2])
+    edges = scratch.store(
+        links.where(a.isNotNull() & b.isNotNull() & (a != b))
+        .select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent"))
+        .distinct()
+    )
+    before = _digest(edges)
+    while before[0]:
+        edges = scratch.store(_small_star(scratch.store(_large_star(edges, scratch)), scratch))
+        after = _digest(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("parent").alias("node")).distinct()
+    components = (
+        edges.select(F.col("child").alias("node"), F.col("parent").alias("component_id"))
+        .union(roots.select("node", F.col("node").alias("component_id")))
+        .checkpoint()
+    )
+    scratch.remove()
+    return components
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(left, component_id, component_size)`` for every left node that has an edge.
 
-    ``component_id`` is the smallest left id connected to the node through
-    shared right nodes, itself included.
+    Left nodes that share a right node are linked. Linking each of them to the
+    right node's smallest left node gives the same components as linking every
+    pair, with one row per edge. ``component_id`` is the smallest left id
+    connected to the node through shared right nodes, itself included.
     """
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    e = e.checkpoint()
-    labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    while True:
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
-        hopped = e.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("label"))
-        jumped = hopped.alias("h").join(
-            hopped.select(F.col(left).alias("_via"), F.col("label").alias("_via_label")),
-            F.col("h.label") == F.col("_via"),
-            "left",
-        )
-        new_labels = jumped.select(
-            F.col(f"h.{left}").alias(left),
-            F.least(F.col("h.label"), F.coalesce(F.col("_via_label"), F.col("h.label"))).alias("label"),
-        ).checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), left)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        left, F.col("label").alias("component_id"), F.col("component_size")
+    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
+    hubs = e.groupBy(right).agg(F.min(left).alias("_hub")).checkpoint()
+    components = connected_components(e.join(hubs, right).select(left, "_hub"))
+    labels = (
+        e.select(left)
+        .distinct()
+        .join(components.withColumnRenamed("node", left), left, "left")
+        .select(left, F.coalesce("component_id", left).alias("component_id"))
+        .checkpoint()
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(left, "component_id", "component_size")
