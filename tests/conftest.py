@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 import math
 import os
 import tempfile
@@ -43,6 +45,16 @@ def spark(scratch) -> SparkSession:
     return session
 
 
+# Cut-off of the reference SQL, after all rows of the tables.
+AS_OF = "2020-01-01 00:00:00"
+
+
+def at_cut_off(job):
+    """``job`` with its cut-off fixed, where it has one."""
+    names = {"as_of", "at"} & set(inspect.signature(job).parameters)
+    return functools.partial(job, **{name: AS_OF for name in names})
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLE_SCHEMAS:

@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import as_multiset, duck_for
+from tests.conftest import as_multiset, at_cut_off, duck_for
 from wardlens import jobs
 from wardlens.plans.sql import reference_sql
 from wardlens.sources.schemas import TABLE_SCHEMAS
@@ -51,6 +51,6 @@ def test_hot_patient_holds_a_third(spark, hot_tables):
 
 @pytest.mark.parametrize("job", sorted(REPORTS))
 def test_per_patient_reports_with_a_hot_patient(spark, hot_tables, job):
-    got = as_multiset(getattr(jobs, job)(spark, hot_tables).collect())
+    got = as_multiset(at_cut_off(getattr(jobs, job))(spark, hot_tables).collect())
     expected = as_multiset(duck_for(hot_tables).execute(reference_sql(REPORTS[job])).fetchall())
     assert got == expected

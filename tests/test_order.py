@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tests.conftest import at_cut_off
 from wardlens import jobs
 
 
@@ -38,7 +39,7 @@ ORDERED = {
 @pytest.mark.parametrize("job", sorted(ORDERED))
 def test_rows_come_in_order(spark, data_root, job):
     key, descending = ORDERED[job]
-    rows = getattr(jobs, job)(spark, os.path.join(data_root, "sf0.01")).collect()
+    rows = at_cut_off(getattr(jobs, job))(spark, os.path.join(data_root, "sf0.01")).collect()
     assert len(rows) > 1
     keys = [key(r) for r in rows]
     pairs = list(zip(keys, keys[1:]))

@@ -9,14 +9,18 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import as_multiset, duck_for
+from tests.conftest import AS_OF, as_multiset, at_cut_off, duck_for
 from tests.micro import micro_tables
 from wardlens import jobs
+from wardlens.functions.validity import valid_encounter
 from wardlens.plans import suite
 from wardlens.plans.curation import curate_encounters, write_current_encounters
+from wardlens.plans.encounters import department_daily_census, length_of_stay_percentiles, readmission_rates
 from wardlens.plans.sql import reference_sql
 from wardlens.sources.schemas import ENCOUNTER_UPDATES
 from wardlens.sources.tables import ClinicalTables, SchemaMismatchError
+from wardlens.sources.versioned import fixed_cut_off
+from wardlens.sources.workdir import shared_folder
 from wardlens.streaming import feed
 
 
@@ -51,7 +55,7 @@ def test_load_rerun_replaces(spark, small, fresh):
 
 
 def test_quarantine_puts_each_encounter_in_one_place(spark, small, fresh):
-    tagged = jobs.quarantine_bad_encounters(spark, small, store_dir=fresh)
+    tagged = at_cut_off(jobs.quarantine_bad_encounters)(spark, small, store_dir=fresh)
     clean = spark.read.parquet(f"{fresh}/encounter_triage/destination=clean")
     held = spark.read.parquet(f"{fresh}/encounter_triage/destination=quarantine")
     total = spark.read.parquet(f"{small}/encounters.parquet").count()
@@ -128,9 +132,9 @@ def test_suite_resumes_and_keeps_done_results(spark, small, fresh):
     tables = ClinicalTables(spark, small)
     first = ["q01_department_count", "q04_provider_encounter_counts"]
     for name in first:
-        suite.run_analysis(spark, tables, fresh, name, jobs.REPORT_AS_OF)
+        suite.run_analysis(spark, tables, fresh, name, AS_OF)
     stamp = os.path.getmtime(f"{fresh}/q04_provider_encounter_counts")
-    result = {r.analysis: r.n_rows for r in jobs.clinical_report_suite(spark, small, out_dir=fresh).collect()}
+    result = {r.analysis: r.n_rows for r in at_cut_off(jobs.clinical_report_suite)(spark, small, out_dir=fresh).collect()}
     assert set(result) == set(suite.ANALYSES)
     assert os.path.getmtime(f"{fresh}/q04_provider_encounter_counts") == stamp
     assert result["q01_department_count"] == 1
@@ -146,7 +150,7 @@ def test_feed_schema_is_declared():
                                      ("approx_diagnosis_patient_counts", "diagnosis_id")])
 def test_approximate_counts_within_bounds(spark, data_root, job, key):
     path = os.path.join(data_root, "sf0.01")
-    approx = {r[0]: r[1] for r in getattr(jobs, job)(spark, path).collect()}
+    approx = {r[0]: r[1] for r in at_cut_off(getattr(jobs, job))(spark, path).collect()}
     con = duck_for(path)
     valid = "deleted_ind <> 1 AND start_dts IS NOT NULL AND start_dts <= TIMESTAMP '2020-01-01 00:00:00'"
     if key == "provider_id":
@@ -168,16 +172,17 @@ def test_default_folders_are_keyed_by_inputs(spark):
     c = jobs.work_dir(spark, "reports", "/data/a", "2021-01-01 00:00:00")
     assert len({a, b, c}) == 3
     assert a == jobs.work_dir(spark, "reports", "/data/a", "2020-01-01 00:00:00")
-    assert a.startswith(spark.sparkContext.getCheckpointDir())
+    assert a.startswith(shared_folder(spark))
 
 
 def test_stay_percentiles_within_rank_error(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
-    got = {r.department_id: r for r in jobs.length_of_stay_percentiles(spark, path).collect()}
+    got = {r.department_id: r for r in at_cut_off(jobs.length_of_stay_percentiles)(spark, path).collect()}
     valid = "deleted_ind <> 1 AND start_dts IS NOT NULL AND start_dts <= TIMESTAMP '2020-01-01 00:00:00'"
     hours = "date_diff('day', CAST(start_dts AS DATE), CAST(end_dts AS DATE)) * 24 + hour(end_dts) - hour(start_dts)"
     rows = duck_for(path).execute(
-        f"SELECT department_id, {hours} FROM encounters WHERE {valid} AND end_dts >= start_dts").fetchall()
+        f"SELECT department_id, {hours} FROM encounters WHERE {valid} AND end_dts >= start_dts "
+        "AND end_dts <= TIMESTAMP '2020-01-01 00:00:00'").fetchall()
     by_dept = {}
     for d, h in rows:
         by_dept.setdefault(d, []).append(h)
@@ -193,3 +198,45 @@ def test_stay_percentiles_within_rank_error(spark, data_root):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 1 <= p * n <= hi + 1
+
+
+def test_refreshed_extract_keeps_every_encounter(spark, small, fresh):
+    t = ClinicalTables(spark, small)
+    half = t.encounters.where("encounter_id % 2 = 0")
+    write_current_encounters(spark, half, t.encounter_updates, fresh)
+    refreshed = write_current_encounters(spark, t.encounters, t.encounter_updates.limit(0), fresh)
+    whole = curate_encounters(t.encounters, t.encounter_updates)
+    assert as_multiset(refreshed.collect()) == as_multiset(whole.collect())
+
+
+def test_resumed_run_keeps_its_first_cut_off(spark, fresh):
+    first = fixed_cut_off(spark, fresh)
+    assert fixed_cut_off(spark, fresh) == first
+    assert fixed_cut_off(spark, fresh, "2001-01-01 00:00:00") == first
+
+
+def test_default_cut_off_is_now(spark):
+    row = spark.sql("SELECT 0 AS deleted_ind, TIMESTAMP_NTZ '2024-05-01 10:00:00' AS start_dts")
+    assert row.where(valid_encounter()).count() == 1
+
+
+def test_default_folder_outlives_the_session(spark):
+    assert spark.sparkContext.getCheckpointDir() not in jobs.work_dir(spark, "reports", "/data/a")
+
+
+def test_discharges_after_the_cut_off_do_not_count(spark):
+    # Made-up stays: one ends in 2099.
+    stays = spark.sql("""
+        SELECT 1L AS encounter_id, 1L AS patient_id, 1L AS provider_id, 1L AS department_id, 0 AS deleted_ind,
+               TIMESTAMP_NTZ '2011-01-01 10:00:00' AS start_dts, TIMESTAMP_NTZ '2011-01-01 12:00:00' AS end_dts
+        UNION ALL
+        SELECT 2L, 1L, 1L, 1L, 0, TIMESTAMP_NTZ '2011-01-03 10:00:00', TIMESTAMP_NTZ '2099-01-01 00:00:00'
+    """)
+    departments = spark.sql("SELECT 1L AS department_id, 'A' AS department_nm")
+    stay = length_of_stay_percentiles(stays, departments, as_of=AS_OF).first()
+    assert (stay.n_stays, stay.mean_hours) == (1, 2.0)
+    rate = readmission_rates(stays, departments, as_of=AS_OF).collect()
+    assert [(r.discharge_year, r.n_discharges, r.n_readmitted) for r in rate] == [(2011, 1, 1)]
+    assert {(str(r.day), r.n_stays_in_bed) for r in department_daily_census(stays, as_of=AS_OF).collect()} == {
+        ("2011-01-01", 1), ("2011-01-02", 0)
+    }

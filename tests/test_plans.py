@@ -9,6 +9,7 @@ import os
 import pytest
 
 from tests.test_reference_sql import CASES
+from tests.conftest import at_cut_off
 from wardlens import jobs
 
 
@@ -43,7 +44,7 @@ def test_counts_are_partial_before_the_shuffle(spark, folder):
 
 @pytest.mark.parametrize("job", sorted(CASES))
 def test_no_python_and_no_products(spark, folder, job):
-    plan = plan_of(getattr(jobs, job)(spark, folder))
+    plan = plan_of(at_cut_off(getattr(jobs, job))(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                  "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{job} plans {node}"

@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from tests.conftest import as_multiset, duck_for
+from tests.conftest import as_multiset, at_cut_off, duck_for
 from wardlens import jobs
 from wardlens.plans.sql import available, reference_sql
 
@@ -132,7 +132,7 @@ def test_every_sql_file_is_used():
 @pytest.mark.parametrize("job", sorted(CASES))
 def test_report_matches_reference_sql(spark, data_root, folder, job):
     path = _folder(data_root, folder)
-    got = as_multiset(getattr(jobs, job)(spark, path).collect())
+    got = as_multiset(at_cut_off(getattr(jobs, job))(spark, path).collect())
     expected = as_multiset(duck_for(path).execute(reference_sql(CASES[job])).fetchall())
     assert got == expected
     if folder == "odd":
@@ -144,6 +144,6 @@ def test_report_matches_reference_sql(spark, data_root, folder, job):
 def test_writing_job_matches_reference_sql(spark, data_root, scratch, folder, job):
     path = _folder(data_root, folder)
     store = tempfile.mkdtemp(prefix=f"{job}-", dir=scratch)
-    got = as_multiset(getattr(jobs, job)(spark, path, store_dir=store).collect())
+    got = as_multiset(at_cut_off(getattr(jobs, job))(spark, path, store_dir=store).collect())
     expected = as_multiset(duck_for(path).execute(reference_sql(WRITING[job])).fetchall())
     assert got == expected

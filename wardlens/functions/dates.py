@@ -44,11 +44,15 @@ def years_crossed(start, end) -> Column:
 
 
 def parse_day(text) -> _dt.datetime:
-    """Read a day literal (``2011-12-31`` or ``12/31/2011``) as midnight of that day."""
+    """Read a day (``2011-12-31`` or ``12/31/2011``) as its midnight, or a timestamp such as ``2011-12-31T08:30:00``."""
     if isinstance(text, _dt.datetime):
         return text
     if isinstance(text, _dt.date):
         return _dt.datetime(text.year, text.month, text.day)
+    try:
+        return _dt.datetime.fromisoformat(str(text).strip())
+    except ValueError:
+        pass
     for fmt in _DAY_FORMATS:
         try:
             return _dt.datetime.strptime(str(text).strip(), fmt)

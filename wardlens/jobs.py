@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the clinical tables of a folder and returns its report.
 
 Every job takes ``(spark, tables_dir)`` plus keyword parameters with the
-report's defaults. Jobs that use the clock pin it to ``REPORT_AS_OF`` so
-reruns reproduce the same numbers; pass ``as_of`` to report at another time.
+report's defaults. Jobs that use the clock take ``as_of``, by default the current
+time; give it to reproduce the numbers of an earlier report.
 Jobs that write tables put them under ``store_dir``, by default a folder in
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 """
@@ -24,23 +24,18 @@ from wardlens.plans import quality as qa
 from wardlens.plans import suite
 from wardlens.sources.schemas import TABLE_SCHEMAS
 from wardlens.sources.tables import ClinicalTables, table_path
+from wardlens.sources.versioned import fixed_cut_off
+from wardlens.sources.workdir import shared_folder
 from wardlens.streaming import feed
 
-# Reporting date of the extracts: the cut-off used when none is given.
-REPORT_AS_OF = "2020-01-01 00:00:00"
-
-
 def work_dir(spark: SparkSession, name: str, *inputs) -> str:
     """A folder for job output inside the cluster's shared checkpoint folder.
 
     The folder is keyed by the job's inputs (tables folder, cut-off), so a
-    restartable job resumes only its own run and never another input's state.
+    restartable job resumes only its own run, in any later session too.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass store_dir")
     digest = hashlib.sha1(repr(inputs).encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/wardlens/{name}-{digest}"
+    return f"{shared_folder(spark)}/wardlens/{name}-{digest}"
 
 
 def _t(spark: SparkSession, tables_dir: str) -> ClinicalTables:
@@ -70,12 +65,12 @@ def first_encounters(spark, tables_dir) -> DataFrame:
     return pt.first_encounters(t.patients, t.encounters)
 
 
-def provider_workload_ranking(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def provider_workload_ranking(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.provider_workload_ranking(t.providers, t.encounters, as_of)
 
 
-def diagnosis_cohort(spark, tables_dir, title: str = "Hypertension", as_of=REPORT_AS_OF) -> DataFrame:
+def diagnosis_cohort(spark, tables_dir, title: str = "Hypertension", as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.diagnosis_cohort(t.encounters, t.patients, t.encounter_diagnoses, t.diagnoses, t.providers,
                                title, as_of)
@@ -86,46 +81,46 @@ def diagnosis_counts_all(spark, tables_dir) -> DataFrame:
     return dx.diagnosis_counts_all(t.diagnoses, t.encounter_diagnoses)
 
 
-def diagnosis_counts_valid(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def diagnosis_counts_valid(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.diagnosis_counts_valid(t.diagnoses, t.encounter_diagnoses, t.encounters, as_of)
 
 
-def unused_diagnoses(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def unused_diagnoses(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.unused_diagnoses(t.diagnoses, t.encounter_diagnoses, t.encounters, as_of)
 
 
-def patient_ages(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def patient_ages(spark, tables_dir, as_of=None) -> DataFrame:
     return pt.patient_ages(_t(spark, tables_dir).patients, as_of)
 
 
-def department_encounters(spark, tables_dir, department_id: int = 1, as_of=REPORT_AS_OF) -> DataFrame:
+def department_encounters(spark, tables_dir, department_id: int = 1, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.department_encounters(t.encounters, t.departments, t.providers, department_id, as_of)
 
 
-def encounters_by_title(spark, tables_dir, title: str = "RN", as_of=REPORT_AS_OF) -> DataFrame:
+def encounters_by_title(spark, tables_dir, title: str = "RN", as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.encounters_by_title(t.encounters, t.providers, title, as_of)
 
 
-def encounters_by_title_grouped(spark, tables_dir, title: str = "RN", as_of=REPORT_AS_OF) -> DataFrame:
+def encounters_by_title_grouped(spark, tables_dir, title: str = "RN", as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.encounters_by_title_grouped(t.encounters, t.providers, title, as_of)
 
 
-def shared_patients_valid(spark, tables_dir, provider_id: int = 1, as_of=REPORT_AS_OF) -> DataFrame:
+def shared_patients_valid(spark, tables_dir, provider_id: int = 1, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.shared_patients_valid(t.encounters, t.providers, provider_id, as_of)
 
 
-def providers_per_patient(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def providers_per_patient(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.providers_per_patient(t.encounters, t.patients, as_of)
 
 
-def admission_periods(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def admission_periods(spark, tables_dir, as_of=None) -> DataFrame:
     return enc.admission_periods(_t(spark, tables_dir).encounters, as_of=as_of)
 
 
@@ -141,7 +136,7 @@ def discharged_outside_range(spark, tables_dir, lo: str = "1/1/2011", hi: str =
     return enc.discharged_outside_range(_t(spark, tables_dir).encounters, lo, hi)
 
 
-def encounter_durations(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def encounter_durations(spark, tables_dir, as_of=None) -> DataFrame:
     return enc.encounter_durations(_t(spark, tables_dir).encounters, as_of)
 
 
@@ -150,7 +145,7 @@ def diagnosis_entered_by(spark, tables_dir) -> DataFrame:
 
 
 def department_admission_ranking(spark, tables_dir, lo: str = "1/1/2005", hi: str = "12/31/2011",
-                                 as_of=REPORT_AS_OF) -> DataFrame:
+                                 as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.department_admission_ranking(t.encounters, t.departments, lo, hi, as_of)
 
@@ -268,16 +263,16 @@ def diagnosis_title_text_forms(spark, tables_dir) -> DataFrame:
 
 # Population reports -------------------------------------------------------------------
 
-def approx_patients_per_provider(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def approx_patients_per_provider(spark, tables_dir, as_of=None) -> DataFrame:
     return pv.approx_patients_per_provider(_t(spark, tables_dir).encounters, as_of)
 
 
-def approx_diagnosis_patient_counts(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def approx_diagnosis_patient_counts(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.approx_diagnosis_patient_counts(t.encounter_diagnoses, t.encounters, as_of)
 
 
-def provider_share_components(spark, tables_dir, min_shared: int = 1, as_of=REPORT_AS_OF) -> DataFrame:
+def provider_share_components(spark, tables_dir, min_shared: int = 1, as_of=None) -> DataFrame:
     """Care networks: providers linked through the patients they share, as connected components."""
     if min_shared != 1:
         raise ValueError("care networks are built for links of at least one shared patient")
@@ -294,26 +289,26 @@ def provider_namesake_groups(spark, tables_dir) -> DataFrame:
     return pv.provider_namesake_groups(_t(spark, tables_dir).providers)
 
 
-def patient_visit_summary(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def patient_visit_summary(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pt.patient_visit_summary(t.patients, t.encounters, t.encounter_diagnoses, as_of)
 
 
-def provider_patient_panel(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def provider_patient_panel(spark, tables_dir, as_of=None) -> DataFrame:
     return pv.provider_patient_panel(_t(spark, tables_dir).encounters, as_of)
 
 
-def department_monthly_admissions(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def department_monthly_admissions(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.department_monthly_admissions(t.encounters, t.departments, as_of)
 
 
-def diagnosis_cohort_sizes(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def diagnosis_cohort_sizes(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.diagnosis_cohort_sizes(t.diagnoses, t.encounter_diagnoses, t.encounters, as_of)
 
 
-def readmissions(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataFrame:
+def readmissions(spark, tables_dir, days: int = 30, as_of=None) -> DataFrame:
     return enc.readmissions(_t(spark, tables_dir).encounters, days, as_of)
 
 
@@ -321,54 +316,54 @@ def same_gender_pair_counts(spark, tables_dir) -> DataFrame:
     return pt.same_gender_pair_counts(_t(spark, tables_dir).patients)
 
 
-def diagnosis_co_occurrence(spark, tables_dir, title: str = "Hypertension", as_of=REPORT_AS_OF) -> DataFrame:
+def diagnosis_co_occurrence(spark, tables_dir, title: str = "Hypertension", as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.diagnosis_co_occurrence(t.encounter_diagnoses, t.encounters, t.diagnoses, title, as_of)
 
 
-def department_daily_census(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def department_daily_census(spark, tables_dir, as_of=None) -> DataFrame:
     return enc.department_daily_census(_t(spark, tables_dir).encounters, as_of)
 
 
-def patient_admission_gaps(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def patient_admission_gaps(spark, tables_dir, as_of=None) -> DataFrame:
     return pt.patient_admission_gaps(_t(spark, tables_dir).encounters, as_of)
 
 
-def diagnosis_monthly_incidence(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def diagnosis_monthly_incidence(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return dx.diagnosis_monthly_incidence(t.encounter_diagnoses, t.encounters, as_of)
 
 
-def length_of_stay_percentiles(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def length_of_stay_percentiles(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.length_of_stay_percentiles(t.encounters, t.departments, as_of)
 
 
-def readmission_rates(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataFrame:
+def readmission_rates(spark, tables_dir, days: int = 30, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.readmission_rates(t.encounters, t.departments, days, as_of)
 
 
-def provider_readmission_rates(spark, tables_dir, days: int = 30, as_of=REPORT_AS_OF) -> DataFrame:
+def provider_readmission_rates(spark, tables_dir, days: int = 30, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.provider_readmission_rates(t.encounters, t.providers, days, as_of)
 
 
-def provider_monthly_workload(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def provider_monthly_workload(spark, tables_dir, as_of=None) -> DataFrame:
     return pv.provider_monthly_workload(_t(spark, tables_dir).encounters, as_of)
 
 
-def provider_title_workload(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def provider_title_workload(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return pv.provider_title_workload(t.providers, t.encounters, as_of)
 
 
-def department_gender_mix(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def department_gender_mix(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return enc.department_gender_mix(t.encounters, t.departments, t.patients, t.gender_codes, as_of)
 
 
-def duration_label_summary(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def duration_label_summary(spark, tables_dir, as_of=None) -> DataFrame:
     return enc.duration_label_summary(_t(spark, tables_dir).encounters, as_of)
 
 
@@ -378,7 +373,7 @@ def duplicate_patient_clusters(spark, tables_dir) -> DataFrame:
 
 # Data quality ----------------------------------------------------------------------------
 
-def encounter_defect_summary(spark, tables_dir, as_of=REPORT_AS_OF) -> DataFrame:
+def encounter_defect_summary(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return qa.encounter_defect_summary(t.encounters, t.patients, t.providers, t.departments, as_of)
 
@@ -396,7 +391,7 @@ def patients_multiple_mrns(spark, tables_dir) -> DataFrame:
     return pt.patients_multiple_mrns(t.patient_mrns, t.patients)
 
 
-def quarantine_bad_encounters(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+def quarantine_bad_encounters(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
     """Write valid encounters to the clean part and the rest, with defects, to the quarantine part.
 
     One write partitioned by destination puts every encounter in exactly one
@@ -422,7 +417,7 @@ def curate_encounters(spark, tables_dir, store_dir: str | None = None) -> DataFr
     return cur.write_current_encounters(spark, t.encounters, t.encounter_updates, root)
 
 
-def encounter_state_as_of(spark, tables_dir, at=REPORT_AS_OF) -> DataFrame:
+def encounter_state_as_of(spark, tables_dir, at=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return cur.encounter_state_as_of(t.encounters, t.encounter_updates, at)
 
@@ -437,7 +432,7 @@ def encounter_change_history(spark, tables_dir) -> DataFrame:
     return cur.encounter_change_history(t.encounter_updates, t.encounters)
 
 
-def encounter_facts_build(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+def encounter_facts_build(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     path = f"{store_dir or work_dir(spark, 'curated', tables_dir, str(as_of))}/encounter_facts"
     cur.encounter_facts(t.encounters, t.patients, t.providers, t.departments, t.gender_codes, as_of) \
@@ -445,7 +440,7 @@ def encounter_facts_build(spark, tables_dir, store_dir: str | None = None, as_of
     return spark.read.parquet(path)
 
 
-def diagnosis_facts_build(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+def diagnosis_facts_build(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     path = f"{store_dir or work_dir(spark, 'curated', tables_dir, str(as_of))}/diagnosis_facts"
     cur.diagnosis_facts(t.encounter_diagnoses, t.diagnoses, t.encounters, t.providers, as_of) \
@@ -453,9 +448,9 @@ def diagnosis_facts_build(spark, tables_dir, store_dir: str | None = None, as_of
     return spark.read.parquet(path)
 
 
-def clinical_report_suite(spark, tables_dir, out_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+def clinical_report_suite(spark, tables_dir, out_dir: str | None = None, as_of=None) -> DataFrame:
     out = out_dir or work_dir(spark, "reports", tables_dir, str(as_of))
-    return suite.clinical_report_suite(spark, _t(spark, tables_dir), out, as_of)
+    return suite.clinical_report_suite(spark, _t(spark, tables_dir), out, fixed_cut_off(spark, out, as_of))
 
 
 # Streaming --------------------------------------------------------------------------------
@@ -467,8 +462,9 @@ def encounter_updates_stream_upsert(spark, tables_dir, store_dir: str | None = N
     )
 
 
-def department_admissions_stream(spark, tables_dir, store_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+def department_admissions_stream(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
     root = store_dir or work_dir(spark, "stream_department_admissions", tables_dir, str(as_of))
     return feed.stream_department_admissions(
-        spark, _t(spark, tables_dir).encounters, table_path(tables_dir, "encounter_updates"), root, as_of
+        spark, _t(spark, tables_dir).encounters, table_path(tables_dir, "encounter_updates"), root,
+        fixed_cut_off(spark, root, as_of),
     )

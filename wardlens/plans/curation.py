@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import days_crossed, hours_crossed, ts_literal, years_crossed
-from wardlens.functions.validity import is_valid_encounter
+from wardlens.functions.validity import as_of_column, is_valid_encounter
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next
 from wardlens.operators.versions import merge_versions
@@ -72,7 +72,7 @@ def curate_encounters(encounters: DataFrame, encounter_updates: DataFrame) -> Da
 
 def encounter_state_as_of(encounters: DataFrame, encounter_updates: DataFrame, at) -> DataFrame:
     """The state of every encounter as it stood at ``at``: feed rows recorded later are ignored."""
-    seen = encounter_updates.where(F.col("updated_dts") <= ts_literal(at))
+    seen = encounter_updates.where(F.col("updated_dts") <= (as_of_column() if at is None else ts_literal(at)))
     return curate_encounters(encounters, seen)
 
 
@@ -80,13 +80,18 @@ def write_current_encounters(spark: SparkSession, encounters: DataFrame, encount
                              table_root: str) -> DataFrame:
     """Merge a batch of updates into the written current-encounter table and return it.
 
-    The first call merges into ``encounters``; later calls merge into the
-    newest committed version. Each merge is committed as a new version, so a
-    rerun on the same inputs leaves the same rows.
+    ``encounters`` is read on every call, so a refreshed extract brings in its new
+    encounters; versions that earlier updates brought take part beside the new
+    ones. Each merge is committed as a new version, so a rerun on the same inputs
+    leaves the same rows.
     """
     current = versioned.latest_version(spark, table_root)
-    base = encounters if current is None else versioned.read_part(spark, table_root, "encounters", current)
-    merged = curate_encounters(base, encounter_updates)
+    if current is not None:
+        written = versioned.read_part(spark, table_root, "encounters", current)
+        encounter_updates = encounter_updates.unionByName(
+            written.where(F.col("updated_dts").isNotNull()).select(*encounter_updates.columns)
+        )
+    merged = curate_encounters(encounters, encounter_updates)
     new_version = 0 if current is None else current + 1
     versioned.write_version(spark, table_root, new_version, {"encounters": merged})
     return versioned.read_part(spark, table_root, "encounters", new_version)

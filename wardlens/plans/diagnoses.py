@@ -85,7 +85,7 @@ def diagnosis_entered_by(encounter_diagnoses: DataFrame) -> DataFrame:
     entered = F.coalesce(F.col("entered_by_provider_id").cast("string"), F.lit("?"))
     return encounter_diagnoses.select(
         "encounter_id", "encounter_diagnoses_id", "diagnosis_id", entered.alias("entered_by")
-    ).orderBy(F.col("entered_by").desc())
+    ).orderBy(F.col("entered_by").desc(), "encounter_diagnoses_id")
 
 
 def diagnoses_in_title_list(diagnoses: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.dates import day_range, days_crossed, hours_crossed, ts_literal, year_range
 from wardlens.functions.labels import DURATION_KINDS, admission_period, duration_kind, duration_label
-from wardlens.functions.validity import valid_encounter
+from wardlens.functions.validity import as_of_column, valid_encounter
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next, grouped_prefix_sum
 from wardlens.operators.ranking import dense_rank_desc
@@ -220,18 +220,21 @@ def encounter_length_of_stay(encounters: DataFrame, patients: DataFrame) -> Data
     )
 
 
+def ended_stay(as_of=None):
+    """Discharged by ``as_of``, and not before the admission."""
+    return (F.col("end_dts") >= F.col("start_dts")) & (F.col("end_dts") <= as_of_column(as_of))
+
+
 def length_of_stay_percentiles(encounters: DataFrame, departments: DataFrame, as_of=None,
                                accuracy: int = 10000) -> DataFrame:
     """Per department: stays, mean, median and 90th percentile of stay hours over valid encounters.
 
-    Only stays that end at or after their start count. Percentiles come from a
+    Only stays that end at or after their start, and by ``as_of``, count. Percentiles come from a
     bounded quantile sketch per department (rank error at most 1/``accuracy``
     of the stays), so a department with a third of all visits holds no list
     of its values.
     """
-    stays = encounters.where(
-        valid_encounter(as_of) & F.col("end_dts").isNotNull() & (F.col("end_dts") >= F.col("start_dts"))
-    ).select("department_id", hours_crossed("start_dts", "end_dts").alias("h"))
+    stays = encounters.where(valid_encounter(as_of) & ended_stay(as_of)).select("department_id", hours_crossed("start_dts", "end_dts").alias("h"))
     summary = stays.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("n_stays"),
         F.avg("h").alias("mean_hours"),
@@ -249,9 +252,10 @@ def length_of_stay_percentiles(encounters: DataFrame, departments: DataFrame, as
 
 
 def department_daily_census(encounters: DataFrame, as_of=None) -> DataFrame:
-    """Patients in a bed per department, on every day the number changes.
+    """Stays in a bed per department, on every day the number changes.
 
-    A stay of a valid encounter with a discharge at or after its admission
+    A patient with overlapping stays takes a bed for each. A stay of a valid
+    encounter with a discharge at or after its admission, and by ``as_of``,
     occupies every calendar day from its admission date to its discharge date,
     both included. Each stay adds +1 on its admission day and -1 on the day
     after its discharge; the census is the running sum of those changes per
@@ -259,16 +263,14 @@ def department_daily_census(encounters: DataFrame, as_of=None) -> DataFrame:
     the range-split prefix sum, so a department with a third of all visits is
     spread over many tasks.
     """
-    stays = encounters.where(
-        valid_encounter(as_of) & F.col("end_dts").isNotNull() & (F.col("end_dts") >= F.col("start_dts"))
-    )
+    stays = encounters.where(valid_encounter(as_of) & ended_stay(as_of))
     changes = stays.select("department_id", F.to_date("start_dts").alias("day"), F.lit(1).alias("d")).unionByName(
         stays.select("department_id", F.date_add(F.to_date("end_dts"), 1).alias("day"), F.lit(-1).alias("d"))
     )
     per_day = changes.groupBy("department_id", "day").agg(F.sum("d").cast("long").alias("change"))
     running = grouped_prefix_sum(per_day, ["department_id"], [("day", False)], "change", "_before")
     return running.select(
-        "department_id", "day", (F.col("_before") + F.col("change")).alias("n_in_bed")
+        "department_id", "day", (F.col("_before") + F.col("change")).alias("n_stays_in_bed")
     ).where(F.col("change") != 0)
 
 
@@ -358,7 +360,7 @@ def provider_readmission_rates(encounters: DataFrame, providers: DataFrame, days
     Index stays without a provider form one NULL row; providers absent from
     the provider table keep their id with a NULL name.
     """
-    looked = _next_admissions(encounters, days, as_of, ["provider_id"])
+    looked = _next_admissions(encounters, days, as_of, ["provider_id"]).where(F.col("end_dts") <= as_of_column(as_of))
     rates = looked.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("n_discharges"),
         F.sum(F.col("is_readmitted").cast("long")).alias("n_readmitted"),
@@ -375,7 +377,7 @@ def provider_readmission_rates(encounters: DataFrame, providers: DataFrame, days
 
 def readmission_rates(encounters: DataFrame, departments: DataFrame, days: int = 30, as_of=None) -> DataFrame:
     """Per department of the index stay and year of discharge: discharges, readmissions and their rate."""
-    looked = _next_admissions(encounters, days, as_of, ["department_id"])
+    looked = _next_admissions(encounters, days, as_of, ["department_id"]).where(F.col("end_dts") <= as_of_column(as_of))
     rates = looked.groupBy("department_id", F.year("end_dts").cast("long").alias("discharge_year")).agg(
         F.count(F.lit(1)).alias("n_discharges"),
         F.sum(F.col("is_readmitted").cast("long")).alias("n_readmitted"),

@@ -35,7 +35,9 @@ def first_encounters(patients: DataFrame, encounters: DataFrame) -> DataFrame:
 
     No validity test; a NULL start ranks lowest, so a patient with one returns it.
     """
-    return _rank_one_rows(encounters, patients, latest=False).orderBy(F.col("start_dts").asc_nulls_first())
+    return _rank_one_rows(encounters, patients, latest=False).orderBy(
+        F.col("start_dts").asc_nulls_first(), "patient_id"
+    )
 
 
 def latest_encounter_per_patient(patients: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def encounters_by_title_grouped(encounters: DataFrame, providers: DataFrame, tit
         .distinct()
         .where(equals_loosely("title", title))
     )
-    return grouped.orderBy(F.lower("provider_nm")).select(
+    return grouped.orderBy(F.lower("provider_nm"), "encounter_id").select(
         "encounter_id", name_with_title("provider_nm", "title").alias("name_title")
     )
 
@@ -132,7 +132,7 @@ def providers_per_patient(encounters: DataFrame, patients: DataFrame, as_of=None
     )
     return (
         counts.join(patients.select("patient_id", "patient_nm"), "patient_id")
-        .orderBy(F.col("n_providers").desc())
+        .orderBy(F.col("n_providers").desc(), "patient_id")
         .select("patient_id", "patient_nm", "n_providers")
     )
 

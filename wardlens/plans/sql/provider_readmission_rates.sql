@@ -4,7 +4,7 @@ WITH v AS (
     WHERE deleted_ind <> 1 AND start_dts IS NOT NULL AND start_dts <= TIMESTAMP '2020-01-01 00:00:00'
 ),
 idx AS (
-    SELECT * FROM v WHERE end_dts IS NOT NULL AND end_dts >= start_dts
+    SELECT * FROM v WHERE end_dts >= start_dts AND end_dts <= TIMESTAMP '2020-01-01 00:00:00'
 ),
 readmitted AS (
     SELECT DISTINCT i.encounter_id

@@ -23,6 +23,9 @@ class SchemaMismatchError(ValueError):
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a folder of tables keeps ``name``. Streams read files, so a catalog database has no such place."""
+    if tables_dir.startswith(CATALOG_PREFIX):
+        raise ValueError(f"{name!r} is read as files here; give the folder of the tables, not {tables_dir!r}")
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

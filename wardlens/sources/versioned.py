@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.validity import as_of_column
+
 
 def _commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
@@ -29,10 +31,30 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """The commit log as a DataFrame of ``version``, or None when nothing was committed."""
     try:
         return spark.read.schema("version long").json(_commits_path(root))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def fixed_cut_off(spark: SparkSession, root: str, as_of=None) -> str:
+    """The cut-off of a restartable run: the one it was started with, else ``as_of``, else the current time.
+
+    It is stored under ``root``, so that a resumed run keeps the cut-off of its first start.
+    """
+    path = f"{root.rstrip('/')}/_cut_off"
+    try:
+        stored = spark.read.schema("as_of string").json(path).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is None:
+        stored = spark.range(1).select(as_of_column(as_of).cast("string").alias("as_of")).first()
+        spark.createDataFrame([stored], "as_of string").coalesce(1).write.mode("overwrite").json(path)
+    return stored.as_of
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Newest committed version (strictly below ``before`` if given), or None."""
     log = committed_versions(spark, root)
