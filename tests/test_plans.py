@@ -32,13 +32,13 @@ def test_year_filter_is_pushed_as_a_range(spark, folder):
 
 
 def test_validity_rule_reaches_the_scan(spark, folder):
-    plan = plan_of(jobs.admission_periods(spark, folder))
+    plan = plan_of(at_cut_off(jobs.admission_periods)(spark, folder))
     assert "Not(EqualTo(deleted_ind,1))" in plan
     assert "LessThanOrEqual(start_dts,2020-01-01T00:00)" in plan
 
 
 def test_counts_are_partial_before_the_shuffle(spark, folder):
-    plan = plan_of(jobs.department_admission_ranking(spark, folder))
+    plan = plan_of(at_cut_off(jobs.department_admission_ranking)(spark, folder))
     assert plan.count("HashAggregate") >= 2
 
 

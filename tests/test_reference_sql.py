@@ -71,6 +71,8 @@ CASES = {
     "entered_by_vs_attending": "entered_by_vs_attending",
     "encounter_change_history": "encounter_change_history",
     "encounter_state_as_of": "encounter_state_as_of",
+    "diagnosis_stay_profile": "diagnosis_stay_profile",
+    "entry_handoff_counts": "entry_handoff_counts",
     "provider_namesake_groups": "provider_namesake_groups",
     "patient_visit_summary": "patient_visit_summary",
     "provider_patient_panel": "provider_patient_panel",

@@ -321,6 +321,16 @@ def diagnosis_co_occurrence(spark, tables_dir, title: str = "Hypertension", as_o
     return dx.diagnosis_co_occurrence(t.encounter_diagnoses, t.encounters, t.diagnoses, title, as_of)
 
 
+def diagnosis_stay_profile(spark, tables_dir, as_of=None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return dx.diagnosis_stay_profile(t.diagnoses, t.encounter_diagnoses, t.encounters, as_of)
+
+
+def entry_handoff_counts(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return dx.entry_handoff_counts(t.encounter_diagnoses, t.encounters)
+
+
 def department_daily_census(spark, tables_dir, as_of=None) -> DataFrame:
     return enc.department_daily_census(_t(spark, tables_dir).encounters, as_of)
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.dates import hours_crossed
 from wardlens.functions.text import contains_ignoring_case, equals_loosely, in_loosely, length_without_trailing_spaces
-from wardlens.functions.validity import valid_encounter
+from wardlens.functions.validity import as_of_column, valid_encounter
 from wardlens.operators.joins import broadcast_if_small
 
 
@@ -213,3 +214,42 @@ def entered_by_vs_attending(encounter_diagnoses: DataFrame, encounters: DataFram
         "entered_by_provider_id",
         (F.col("attending_provider_id") == F.col("entered_by_provider_id")).alias("same_provider"),
     )
+
+
+def diagnosis_stay_profile(diagnoses: DataFrame, encounter_diagnoses: DataFrame, encounters: DataFrame,
+                           as_of=None) -> DataFrame:
+    """Per diagnosis, the ended valid stays that carry it and their median and 90th percentile hours.
+
+    Stays are counted per length first, so the running count that finds the
+    percentiles covers a diagnosis's distinct lengths, not its stays.
+    """
+    ended = (F.col("end_dts") >= F.col("start_dts")) & (F.col("end_dts") <= as_of_column(as_of))
+    stays = encounters.where(valid_encounter(as_of) & ended).select(
+        "encounter_id", hours_crossed("start_dts", "end_dts").alias("hours")
+    )
+    carried = encounter_diagnoses.select("encounter_id", "diagnosis_id").distinct().join(stays, "encounter_id")
+    lengths = carried.groupBy("diagnosis_id", "hours").agg(F.count(F.lit(1)).alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy("diagnosis_id").orderBy("hours"))
+    total = F.sum("n").over(Window.partitionBy("diagnosis_id"))
+    profile = lengths.select("diagnosis_id", "hours", "n", up_to.alias("up_to"), total.alias("total")).groupBy(
+        "diagnosis_id"
+    ).agg(
+        F.sum("n").alias("n_stays"),
+        F.min(F.when(F.col("up_to") * 2 >= F.col("total"), F.col("hours"))).alias("median_hours"),
+        F.min(F.when(F.col("up_to") * 10 >= F.col("total") * 9, F.col("hours"))).alias("p90_hours"),
+    )
+    return diagnoses.join(profile, "diagnosis_id", "left").select(
+        "diagnosis_id", "code", "title", F.coalesce("n_stays", F.lit(0)).alias("n_stays"), "median_hours", "p90_hours"
+    )
+
+
+def entry_handoff_counts(encounter_diagnoses: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Diagnosis rows that one provider entered on another's encounters, per pair of the two."""
+    attended = encounters.select("encounter_id", F.col("provider_id").alias("attending_provider_id"))
+    return (
+        encounter_diagnoses.select("encounter_id", "entered_by_provider_id")
+        .join(attended, "encounter_id")
+        .where(F.col("attending_provider_id") != F.col("entered_by_provider_id"))
+        .groupBy("attending_provider_id", "entered_by_provider_id")
+        .agg(F.count(F.lit(1)).alias("n_diagnoses"))
+    )
