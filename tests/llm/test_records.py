@@ -34,6 +34,14 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert near_duplicate_vectors(df.where("vec_id < 0")).collect() == []
 
 
+def test_rows_that_repeat_an_id_are_vectors_of_their_own(spark):
+    a, near, b = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, a), (1, a), (1, b), (2, near), (3, b), (3, near)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("label", F.lit(0))
+    got = near_duplicate_vectors(df).select("vec_id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 1, 1), (3, 3, 1)]
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 10, (3000, 6)) * rng.integers(1, 20, (3000, 1))

@@ -108,6 +108,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept == set(range(33))
 
 
+def test_rows_that_repeat_an_id_are_texts_of_their_own(spark):
+    one, two = prose(60), prose(60)
+    near = one + " changed"
+    rows = [(1, one), (1, one), (2, near), (3, two), (3, near), (3, None), (4, two), (1, "alone")]
+    got = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 3, 1), (3, 1, 3), (4, 1, 3), (3, 0, 3), (1, 0, 1)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_mix_meets_targets(spark, docs):
     rows = mix_sources(docs).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix_sources(docs).collect()))

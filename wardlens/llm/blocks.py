@@ -162,18 +162,25 @@ def count_links(
     return grouped.mapInArrow(compare, "id long, n_links long, root long")
 
 
-def link_classes(members: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(id, n_links, class_id)`` per row of ``members`` (``id, rep, copies``).
+def link_classes(members: DataFrame, reps: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(id, n_links, class_id)`` per row of ``members`` (``id, rep``).
 
-    ``found`` holds the links between representatives. Copies of one representative
-    are linked with each other and with all that it is linked with.
+    ``reps`` holds each representative's ``id``, its number of copies as ``weight`` and their
+    smallest ``first_id``; ``found`` the links between representatives. Copies of one are
+    linked with each other and with all that it is linked with. ``class_id`` is the smallest
+    member id that links lead to.
     """
     found = scratch.store(found)
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n"))
     classes = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
-    linked = scratch.store(counts.join(classes, "id").withColumnRenamed("id", "rep"))
-    return members.join(linked, "rep", "left").select(
-        "id",
-        (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
-        F.coalesce("component_id", "rep").alias("class_id"),
+    linked = scratch.store(counts.join(classes, "id").join(reps.select("id", "first_id"), "id"))
+    smallest = scratch.store(linked.groupBy("component_id").agg(F.min("first_id").alias("class_id")))
+    linked = linked.join(smallest, "component_id").select("id", "n", "class_id")
+    per_rep = scratch.store(
+        reps.join(linked, "id", "left").select(
+            F.col("id").alias("rep"),
+            (F.col("weight") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+            F.coalesce("class_id", "first_id").alias("class_id"),
+        )
     )
+    return members.join(per_rep, "rep").select("id", "n_links", "class_id")

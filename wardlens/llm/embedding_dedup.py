@@ -65,9 +65,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
         rows.where("usable")
         .groupBy("hash_a", "hash_b")
         .agg(
-            F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"),
+            F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("weight"),
             F.first("label").alias("label"), F.first("embedding").alias("embedding"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
     def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,23 +82,21 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     hashed = reps.select("id", "embedding").mapInArrow(with_codes, "id long, hashes array<long>")
     # Only vectors of one label and length may meet in a bucket.
     codes = F.transform("hashes", lambda h, t: F.xxhash64(h, t, "label", F.size("embedding")))
-    reps = scratch.store(reps.join(hashed, "id").select("id", "weight", "embedding", F.lit(1).alias("size"), codes.alias("codes")))
-    groups = bucket_blocks(reps.select("id", "size", "codes"), scratch, BLOCK_ROWS, BLOCK_ROWS)
+    coded = scratch.store(reps.join(hashed, "id").select("id", "weight", "embedding", F.lit(1).alias("size"), codes.alias("codes")))
+    groups = bucket_blocks(coded.select("id", "size", "codes"), scratch, BLOCK_ROWS, BLOCK_ROWS)
 
     found = count_links(
-        groups.join(reps.drop("size"), "id"),
+        groups.join(coded.drop("size"), "id"),
         lambda group: {"unit": unit_rows(group["embedding"])},
         lambda a, b, undecided: undecided & (a["unit"] @ b["unit"].T >= min_cosine),
     )
-    copies = reps.select(F.col("id").alias("rep"), F.col("weight").alias("copies"))
     members = (
         rows.where("usable")
-        .join(scratch.store(rows.where("usable").groupBy("hash_a", "hash_b").agg(F.min("vec_id").alias("rep"))), ["hash_a", "hash_b"])
+        .join(reps.select("hash_a", "hash_b", F.col("id").alias("rep")), ["hash_a", "hash_b"])
         .select(F.col("vec_id").alias("id"), "rep")
-        .join(copies, "rep")
     )
     alone = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    linked = link_classes(members, found, scratch).toDF("vec_id", "n_links", "component_id")
+    linked = link_classes(members, reps, found, scratch).toDF("vec_id", "n_links", "component_id")
     result = linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))).checkpoint()
     scratch.remove()
     return result

@@ -187,20 +187,28 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
     worded = sketches.where(F.col("same").isNotNull() & F.col("id").isNotNull())
     reps = scratch.store(
         worded.groupBy("same").agg(
-            F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("size").alias("size"), F.first("codes").alias("codes")
-        )
+            F.min("id").alias("first_id"), F.count(F.lit(1)).alias("weight"), F.first("size").alias("size"), F.first("codes").alias("codes")
+        ).withColumn("id", F.monotonically_increasing_id())
     )
     groups = scratch.store(bucket_blocks(reps.select("id", "size", "codes"), scratch, BLOCK_ROWS, BLOCK_NGRAMS))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_hashes(normal_words(text.as_py()), n) for text in batch.column(1)]
-            values = [minhash_values(s).tobytes() for s in sets]
-            blobs = [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(values, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *blobs], ["id", "ngrams", "values"])
-
-    candidates = scratch.store(groups.select(F.col("id").alias("doc_id")).distinct())
-    payload = texts.join(candidates, "doc_id", "left_semi").mapInArrow(unfold, "id long, ngrams binary, values binary")
+            ids, ngrams, values = [], [], []
+            for rep, same, text in zip(*(batch.column(c) for c in ("id", "same", "text"))):
+                words = normal_words(text.as_py() or "")
+                # Another text under the same doc_id is not the one that is looked for.
+                if hashlib.md5(words.encode()).digest() == same.as_py():
+                    ids.append(rep.as_py())
+                    ngrams.append((ngram_set := ngram_hashes(words, n)).tobytes())
+                    values.append(minhash_values(ngram_set).tobytes())
+            columns = [pa.array(ids, pa.int64()), pa.array(ngrams, pa.binary()), pa.array(values, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "ngrams", "values"])
+
+    candidates = reps.join(groups.select("id").distinct(), "id", "left_semi")
+    candidates = scratch.store(candidates.select("id", "same", F.col("first_id").alias("doc_id")))
+    payload = texts.join(candidates, "doc_id").mapInArrow(unfold, "id long, ngrams binary, values binary")
+    payload = payload.dropDuplicates(["id"])
 
     def unpack(group: pa.Table) -> dict:
         ngrams = np.empty(len(group), dtype=object)
@@ -213,11 +221,10 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
         unpack,
         lambda a, b, undecided: similar_texts(a, b, undecided, threshold),
     )
-    copies = reps.select("same", F.col("id").alias("rep"), F.col("weight").alias("copies"))
-    members = worded.select("id", "same").join(copies, "same").select("id", "rep", "copies")
+    members = worded.select("id", "same").join(reps.select("same", F.col("id").alias("rep")), "same").select("id", "rep")
     wordless = sketches.where(F.col("same").isNull() | F.col("id").isNull())
     result = (
-        link_classes(members, found, scratch)
+        link_classes(members, reps, found, scratch)
         .union(wordless.select("id", F.lit(0).cast("long"), "id"))
         .toDF("doc_id", "n_links", "class_id")
         .checkpoint()
@@ -227,5 +234,8 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose class has a smaller ``doc_id``."""
+    """The rows of ``docs`` without those whose class has a smaller ``doc_id``.
+
+    Rows that repeat a ``doc_id`` stay or go together.
+    """
     return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
