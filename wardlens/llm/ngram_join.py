@@ -59,6 +59,11 @@ def normal_words(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def text_key(words: str) -> int:
+    """64-bit digest that stands for a text: equal texts share it."""
+    return int.from_bytes(hashlib.blake2b(words.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def ngram_hashes(words: str, n: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``n`` words; a shorter text is one run. Empty without words."""
     if not words:
@@ -176,39 +181,34 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
             for text in batch.column(1):
                 words = normal_words(text.as_py() or "")
                 ngrams = ngram_hashes(words, n)
-                same.append(hashlib.md5(words.encode()).digest() if words else None)
+                same.append(text_key(words) if words else None)
                 sizes.append(len(ngrams))
                 codes.append(band_codes(minhash_values(ngrams)) if words else None)
-            columns = [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()), pa.array(codes, pa.list_(pa.int64()))]
+            columns = [batch.column(0), pa.array(same, pa.int64()), pa.array(sizes, pa.int64()), pa.array(codes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "same", "size", "codes"])
 
     texts = docs.select("doc_id", "text")
-    sketches = scratch.store(texts.mapInArrow(sketch, "id long, same binary, size long, codes array<long>"))
+    sketches = scratch.store(texts.mapInArrow(sketch, "id long, same long, size long, codes array<long>"))
     worded = sketches.where(F.col("same").isNotNull() & F.col("id").isNotNull())
     reps = scratch.store(
         worded.groupBy("same").agg(
             F.min("id").alias("first_id"), F.count(F.lit(1)).alias("weight"), F.first("size").alias("size"), F.first("codes").alias("codes")
-        ).withColumn("id", F.monotonically_increasing_id())
+        ).withColumnRenamed("same", "id")
     )
     groups = scratch.store(bucket_blocks(reps.select("id", "size", "codes"), scratch, BLOCK_ROWS, BLOCK_NGRAMS))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, ngrams, values = [], [], []
-            for rep, same, text in zip(*(batch.column(c) for c in ("id", "same", "text"))):
-                words = normal_words(text.as_py() or "")
-                # Another text under the same doc_id is not the one that is looked for.
-                if hashlib.md5(words.encode()).digest() == same.as_py():
-                    ids.append(rep.as_py())
-                    ngrams.append((ngram_set := ngram_hashes(words, n)).tobytes())
-                    values.append(minhash_values(ngram_set).tobytes())
-            columns = [pa.array(ids, pa.int64()), pa.array(ngrams, pa.binary()), pa.array(values, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "ngrams", "values"])
-
-    candidates = reps.join(groups.select("id").distinct(), "id", "left_semi")
-    candidates = scratch.store(candidates.select("id", "same", F.col("first_id").alias("doc_id")))
-    payload = texts.join(candidates, "doc_id").mapInArrow(unfold, "id long, ngrams binary, values binary")
-    payload = payload.dropDuplicates(["id"])
+            words = [normal_words(text.as_py() or "") for text in batch.column(1)]
+            sets = [ngram_hashes(w, n) for w in words]
+            values = [minhash_values(s).tobytes() for s in sets]
+            blobs = [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(values, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(map(text_key, words), pa.int64()), *blobs], ["id", "ngrams", "values"])
+
+    candidates = reps.join(groups.select("id").distinct(), "id", "left_semi").select(F.col("first_id").alias("doc_id"))
+    payload = texts.join(scratch.store(candidates.distinct()), "doc_id", "left_semi")
+    # Rows that repeat both id and text give the same payload.
+    payload = payload.mapInArrow(unfold, "id long, ngrams binary, values binary").dropDuplicates(["id"])
 
     def unpack(group: pa.Table) -> dict:
         ngrams = np.empty(len(group), dtype=object)
@@ -221,7 +221,7 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
         unpack,
         lambda a, b, undecided: similar_texts(a, b, undecided, threshold),
     )
-    members = worded.select("id", "same").join(reps.select("same", F.col("id").alias("rep")), "same").select("id", "rep")
+    members = worded.select("id", F.col("same").alias("rep"))
     wordless = sketches.where(F.col("same").isNull() | F.col("id").isNull())
     result = (
         link_classes(members, reps, found, scratch)
