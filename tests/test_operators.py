@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.conftest import as_multiset
 from wardlens.operators import graph
 from wardlens.operators.graph import bipartite_components, connected_components
-from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next, grouped_prefix_sum, grouped_row_number, repeat_rows
 from wardlens.operators.ranking import dense_rank_desc, first_rank_ties, tie_ranks
 from wardlens.operators.versions import merge_versions
@@ -91,13 +90,6 @@ def test_dense_rank_of_counts(spark):
     assert got == {"a": 1, "c": 1, "b": 2, "d": 3}
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert broadcast_if_small(small, max_rows=10) is not small
-    assert broadcast_if_small(big, max_rows=10) is big
-
-
 def test_merge_versions_newest_wins_whatever_the_order(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     updates = spark.createDataFrame(

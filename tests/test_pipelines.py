@@ -50,8 +50,9 @@ def test_load_rerun_replaces(spark, small, fresh):
     first = as_multiset(jobs.load_clinical_tables(spark, small, store_dir=fresh).collect())
     second = as_multiset(jobs.load_clinical_tables(spark, small, store_dir=fresh).collect())
     assert first == second
-    assert spark.read.parquet(f"{fresh}/encounters").count() == spark.read.parquet(
-        f"{small}/encounters.parquet").count()
+    # Jobs read the store like any folder of tables.
+    assert as_multiset(jobs.department_count(spark, fresh).collect()) == as_multiset(
+        jobs.department_count(spark, small).collect())
 
 
 def test_quarantine_puts_each_encounter_in_one_place(spark, small, fresh):

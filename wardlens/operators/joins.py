@@ -1,25 +1,11 @@
-"""Join helpers that keep the large side from shuffling when the small side is proven small."""
+"""Join helpers."""
+
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have and still be broadcast. Wider
-# tables should be projected to the columns the join needs before the check.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a big
-    table. Above the bound the table is returned unchanged and Spark plans a
-    shuffle join (with adaptive skew handling) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def presence_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
     """``(key, flag=true)`` for every distinct non-NULL key, ready for a left join."""

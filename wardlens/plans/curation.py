@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.dates import days_crossed, hours_crossed, ts_literal, years_crossed
 from wardlens.functions.validity import as_of_column, is_valid_encounter
-from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next
 from wardlens.operators.versions import merge_versions
 from wardlens.sources import versioned
 from wardlens.sources.schemas import CURRENT_ENCOUNTER_COLUMNS, TABLE_SCHEMAS
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import read_table, table_path
 
 
 def table_stats(df: DataFrame, table_name: str) -> DataFrame:
@@ -45,16 +44,16 @@ def load_clinical_tables(spark: SparkSession, tables_dir: str, store_dir: str) -
     All schemas are checked before anything is written, so a mismatch fails
     the job with the store untouched. Each table is written unchanged with
     overwrite semantics, so a rerun replaces it; the nine writes are submitted
-    together from their own threads so they share the cluster. Returns per-table statistics
-    computed from the written copies.
+    together from their own threads so they share the cluster. Every job can read the store
+    as its tables folder. Returns per-table statistics computed from the written copies.
     """
     raw = {name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS}
     with ThreadPoolExecutor(max_workers=len(raw)) as pool:
-        writes = [pool.submit(df.write.mode("overwrite").parquet, f"{store_dir.rstrip('/')}/{name}")
+        writes = [pool.submit(df.write.mode("overwrite").parquet, table_path(store_dir, name))
                   for name, df in raw.items()]
         for w in writes:
             w.result()
-    parts = [table_stats(spark.read.parquet(f"{store_dir.rstrip('/')}/{name}"), name) for name in raw]
+    parts = [table_stats(read_table(spark, store_dir, name), name) for name in raw]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -159,10 +158,10 @@ def encounter_facts(encounters: DataFrame, patients: DataFrame, providers: DataF
                     departments: DataFrame, gender_codes: DataFrame, as_of=None) -> DataFrame:
     """One wide row per encounter: patient, gender, provider and department attributes,
     validity, stay length and age at admission. Unmatched references give NULLs."""
-    codes = broadcast_if_small(gender_codes.select(F.col("gender_code_id").alias("gender_cd"), "gender_title"))
+    codes = gender_codes.select(F.col("gender_code_id").alias("gender_cd"), "gender_title")
     pats = patients.select("patient_id", "patient_nm", "dob", "gender_cd").join(codes, "gender_cd", "left")
     provs = providers.select("provider_id", "provider_nm", F.col("title").alias("provider_title"))
-    depts = broadcast_if_small(departments.select("department_id", "department_nm"))
+    depts = departments.select("department_id", "department_nm")
     joined = (
         encounters.join(pats, "patient_id", "left")
         .join(provs, "provider_id", "left")
@@ -191,7 +190,7 @@ def diagnosis_facts(encounter_diagnoses: DataFrame, diagnoses: DataFrame, encoun
                     providers: DataFrame, as_of=None) -> DataFrame:
     """One row per bridge row with diagnosis code and title, the encounter's patient,
     start and validity, and the name of whoever entered it. No row is dropped."""
-    diag = broadcast_if_small(diagnoses.select("diagnosis_id", "code", "title"))
+    diag = diagnoses.select("diagnosis_id", "code", "title")
     enc = encounters.select(
         "encounter_id", "patient_id", "start_dts", is_valid_encounter(as_of).alias("is_valid_encounter")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import hours_crossed
 from wardlens.functions.text import contains_ignoring_case, equals_loosely, in_loosely, length_without_trailing_spaces
 from wardlens.functions.validity import as_of_column, valid_encounter
-from wardlens.operators.joins import broadcast_if_small
 
 
 def diagnosis_cohort(encounters: DataFrame, patients: DataFrame, encounter_diagnoses: DataFrame,
@@ -28,7 +27,7 @@ def diagnosis_cohort(encounters: DataFrame, patients: DataFrame, encounter_diagn
     """
     matching = diagnoses.where(equals_loosely("title", title)).select("diagnosis_id")
     diagnosed = (
-        encounter_diagnoses.join(broadcast_if_small(matching), "diagnosis_id", "left_semi")
+        encounter_diagnoses.join(matching, "diagnosis_id", "left_semi")
         .select("encounter_id")
         .distinct()
     )
@@ -177,12 +176,12 @@ def diagnosis_co_occurrence(encounter_diagnoses: DataFrame, encounters: DataFram
         "patient_id", "diagnosis_id"
     ).distinct()
     matching = diagnoses.where(equals_loosely("title", title)).select("diagnosis_id")
-    cohort = carried.join(broadcast_if_small(matching), "diagnosis_id", "left_semi").select("patient_id").distinct()
-    others = carried.join(broadcast_if_small(matching), "diagnosis_id", "left_anti").join(
+    cohort = carried.join(matching, "diagnosis_id", "left_semi").select("patient_id").distinct()
+    others = carried.join(matching, "diagnosis_id", "left_anti").join(
         cohort, "patient_id", "left_semi"
     )
     counts = others.groupBy("diagnosis_id").agg(F.count(F.lit(1)).alias("n_patients"))
-    named = counts.join(broadcast_if_small(diagnoses.select("diagnosis_id", "code", "title")), "diagnosis_id", "left")
+    named = counts.join(diagnoses.select("diagnosis_id", "code", "title"), "diagnosis_id", "left")
     cohort_size = cohort.count()
     return named.select(
         "diagnosis_id", "code", "title", "n_patients",

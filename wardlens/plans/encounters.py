@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import day_range, days_crossed, hours_crossed, ts_literal, year_range
 from wardlens.functions.labels import DURATION_KINDS, admission_period, duration_kind, duration_label
 from wardlens.functions.validity import as_of_column, valid_encounter
-from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next, grouped_prefix_sum
 from wardlens.operators.ranking import dense_rank_desc
 from wardlens.sources.schemas import ENCOUNTER_COLUMNS
@@ -165,10 +164,10 @@ def department_encounters(encounters: DataFrame, departments: DataFrame, provide
     enc = encounters.where((F.col("department_id") == department_id) & valid_encounter(as_of)).select(
         "encounter_id", "department_id", "provider_id", "start_dts", "end_dts"
     )
-    dept = broadcast_if_small(
+    dept = (
         departments.where(F.col("department_id") == department_id).select("department_id", "department_nm")
     )
-    prov = broadcast_if_small(providers.select("provider_id", "provider_nm"))
+    prov = providers.select("provider_id", "provider_nm")
     return (
         enc.join(dept, "department_id")
         .join(prov, "provider_id")
@@ -191,7 +190,7 @@ def department_admission_ranking(encounters: DataFrame, departments: DataFrame,
         .groupBy("department_id")
         .agg(F.count(F.lit(1)).alias("n_admissions"))
     )
-    named = counts.join(broadcast_if_small(departments.select("department_id", "department_nm")), "department_id")
+    named = counts.join(departments.select("department_id", "department_nm"), "department_id")
     return dense_rank_desc(named, "n_admissions", "ranking").orderBy("ranking").select(
         "department_nm", "n_admissions", "ranking"
     )
@@ -240,7 +239,7 @@ def length_of_stay_percentiles(encounters: DataFrame, departments: DataFrame, as
         F.avg("h").alias("mean_hours"),
         F.percentile_approx("h", [0.5, 0.9], accuracy).alias("_q"),
     )
-    names = broadcast_if_small(departments.select("department_id", "department_nm"))
+    names = departments.select("department_id", "department_nm")
     return summary.join(names, "department_id", "left").select(
         "department_id",
         "department_nm",
@@ -282,7 +281,7 @@ def department_monthly_admissions(encounters: DataFrame, departments: DataFrame,
     counts = valid.groupBy("department_id", "month").agg(
         F.count(F.lit(1)).alias("n_admissions"), F.countDistinct("patient_id").alias("n_patients")
     )
-    names = broadcast_if_small(departments.select("department_id", "department_nm"))
+    names = departments.select("department_id", "department_nm")
     return counts.join(names, "department_id", "left").select(
         "department_id", "department_nm", "month", "n_admissions", "n_patients"
     )
@@ -291,7 +290,7 @@ def department_monthly_admissions(encounters: DataFrame, departments: DataFrame,
 def department_gender_mix(encounters: DataFrame, departments: DataFrame, patients: DataFrame,
                           gender_codes: DataFrame, as_of=None) -> DataFrame:
     """Valid encounters and distinct patients per department and patient gender."""
-    codes = broadcast_if_small(gender_codes.select("gender_code_id", "gender_title"))
+    codes = gender_codes.select("gender_code_id", "gender_title")
     genders = patients.select("patient_id", "gender_cd").join(
         codes, F.col("gender_cd") == F.col("gender_code_id"), "left"
     ).select("patient_id", F.col("gender_code_id").alias("gender_code"))
@@ -301,7 +300,7 @@ def department_gender_mix(encounters: DataFrame, departments: DataFrame, patient
         .groupBy("department_id", "gender_code")
         .agg(F.count(F.lit(1)).alias("n_encounters"), F.countDistinct("patient_id").alias("n_patients"))
     )
-    names = broadcast_if_small(departments.select("department_id", "department_nm"))
+    names = departments.select("department_id", "department_nm")
     titles = codes.withColumnRenamed("gender_code_id", "gender_code")
     return (
         counts.join(names, "department_id", "left")
@@ -365,7 +364,7 @@ def provider_readmission_rates(encounters: DataFrame, providers: DataFrame, days
         F.count(F.lit(1)).alias("n_discharges"),
         F.sum(F.col("is_readmitted").cast("long")).alias("n_readmitted"),
     )
-    names = broadcast_if_small(providers.select("provider_id", "provider_nm"))
+    names = providers.select("provider_id", "provider_nm")
     return rates.join(names, "provider_id", "left").select(
         "provider_id",
         "provider_nm",
@@ -382,7 +381,7 @@ def readmission_rates(encounters: DataFrame, departments: DataFrame, days: int =
         F.count(F.lit(1)).alias("n_discharges"),
         F.sum(F.col("is_readmitted").cast("long")).alias("n_readmitted"),
     )
-    names = broadcast_if_small(departments.select("department_id", "department_nm"))
+    names = departments.select("department_id", "department_nm")
     return rates.join(names, "department_id", "left").select(
         "department_id",
         "department_nm",

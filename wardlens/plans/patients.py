@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import DAYS_PER_YEAR, HOURS_PER_YEAR, days_crossed, hours_crossed, years_crossed
 from wardlens.functions.text import name_key
 from wardlens.functions.validity import as_of_column, is_valid_encounter, valid_encounter
-from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ordered import grouped_next, grouped_row_number, repeat_rows
 from wardlens.operators.ranking import first_rank_ties, tie_ranks
 from wardlens.sources.staging import staged_table
@@ -149,7 +148,7 @@ def patients_multiple_mrns(patient_mrns: DataFrame, patients: DataFrame) -> Data
 
 
 def _codes(gender_codes: DataFrame) -> DataFrame:
-    return broadcast_if_small(gender_codes.select("gender_code_id", "gender_title"))
+    return gender_codes.select("gender_code_id", "gender_title")
 
 
 def _unused_codes(patients: DataFrame, gender_codes: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import equals_loosely, name_with_title
 from wardlens.functions.validity import not_deleted, valid_encounter
-from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.ranking import dense_rank_desc
 
 
@@ -53,7 +52,7 @@ def encounters_by_title(encounters: DataFrame, providers: DataFrame, title: str
     """Valid encounters whose attending provider holds ``title`` (case and trailing spaces ignored)."""
     prov = providers.where(equals_loosely("title", title)).select("provider_id", "provider_nm", "title")
     enc = encounters.where(valid_encounter(as_of)).select("encounter_id", "provider_id")
-    return enc.join(broadcast_if_small(prov), "provider_id").select(
+    return enc.join(prov, "provider_id").select(
         "encounter_id", name_with_title("provider_nm", "title").alias("name_title")
     )
 
@@ -145,7 +144,7 @@ def provider_title_workload(providers: DataFrame, encounters: DataFrame, as_of=N
         "provider_id", "patient_id"
     )
     per_title = (
-        valid.join(broadcast_if_small(prov), "provider_id")
+        valid.join(prov, "provider_id")
         .groupBy("title")
         .agg(F.count(F.lit(1)).alias("n_enc"), F.countDistinct("patient_id").alias("n_pat"))
         .withColumnRenamed("title", "_title")

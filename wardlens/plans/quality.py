@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.labels import DEFECTS, defect_list, defect_tests
 from wardlens.functions.validity import is_valid_encounter
-from wardlens.operators.joins import broadcast_if_small, presence_flag
+from wardlens.operators.joins import presence_flag
 from wardlens.sources.schemas import ENCOUNTER_COLUMNS
 from wardlens.sources.tables import ClinicalTables
 
@@ -22,8 +22,8 @@ def tag_encounter_defects(encounters: DataFrame, patients: DataFrame, providers:
     flagged = (
         encounters.select(*ENCOUNTER_COLUMNS)
         .join(presence_flag(patients, "patient_id", "has_patient"), "patient_id", "left")
-        .join(broadcast_if_small(presence_flag(providers, "provider_id", "has_provider")), "provider_id", "left")
-        .join(broadcast_if_small(presence_flag(departments, "department_id", "has_department")),
+        .join(presence_flag(providers, "provider_id", "has_provider"), "provider_id", "left")
+        .join(presence_flag(departments, "department_id", "has_department"),
               "department_id", "left")
     )
     tests = defect_tests(as_of)
