@@ -89,6 +89,31 @@ def spanning_links(links: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.
     return np.concatenate(nodes), np.concatenate(roots)
 
 
+def paired_blocks(queries: DataFrame, vectors: DataFrame, query_rows: int, vector_rows: int) -> DataFrame:
+    """Both tables in groups, one for every block of queries with every block of vectors of one length.
+
+    Both hold ``row``, a unique number, ``embedding`` and the same further columns; ``is_query``
+    tells them apart. Blocks hold about ``query_rows`` and ``vector_rows`` rows. Every group
+    lies in one partition, sorted for ``complete_groups``.
+    """
+    n_queries = max(1, -(-queries.count() // query_rows))
+    n_vectors = max(1, -(-vectors.count() // vector_rows))
+
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        return rows.select(
+            "*",
+            F.size("embedding").alias("bucket"),
+            F.pmod(F.xxhash64("row"), F.lit(n_own)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
+            F.lit(own == "row_block").alias("is_query"),
+        )
+
+    work = dealt(queries, "row_block", n_queries, "col_block", n_vectors).unionByName(
+        dealt(vectors, "col_block", n_vectors, "row_block", n_queries)
+    )
+    return work.repartition(*GROUP).sortWithinPartitions(*GROUP)
+
+
 def complete_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """One table per group from batches sorted by group, whatever batches a group spans."""
     kept: list[pa.RecordBatch] = []

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.blocks import complete_groups
+from wardlens.llm.blocks import complete_groups, paired_blocks
+from wardlens.llm.vectors import numbered_vectors
+from wardlens.sources.workdir import Scratch
 
-QUERY_BLOCK, VECTOR_BLOCK = 1024, 16384
+QUERY_BLOCK, VECTOR_BLOCK = 8192, 16384
 BUCKET_ROWS = 1024
 # Below this cosine a coordinate bounds too little to be worth a look-up.
 COORDINATE_COSINE = 0.6
@@ -54,75 +56,64 @@ class LengthBucket:
         return self.order[slice(*np.searchsorted(self.sorted[:, f], [low - SLACK, high + SLACK])), f]
 
 
-def best_matches(query_ids, queries, ids, rows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and score of each query's ``k`` best vectors, ties to smaller ids, itself left out."""
-    lengths = np.linalg.norm(rows, axis=1)
+def best_matches(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
+    """Query number, vector id and score of each query's ``k`` best vectors, ties to smaller ids.
+
+    ``own`` holds each query's row number, ``rows`` those of the vectors; a row is not its own match.
+    """
+    lengths = np.linalg.norm(vectors, axis=1)
     order = np.argsort(-lengths, kind="stable")
     parts = [order[i : i + BUCKET_ROWS] for i in range(0, len(order), BUCKET_ROWS)]
-    buckets = [LengthBucket(ids[p], rows[p], lengths[p]) for p in parts]
+    buckets = [(rows[p], LengthBucket(ids[p], vectors[p], lengths[p])) for p in parts]
     found = []
-    for query_id, query in zip(query_ids, queries):
+    for number, (row, query) in enumerate(zip(own, queries)):
         length = float(np.linalg.norm(query))
         unit = query / length if length else query
         best_ids, best_scores = np.empty(0, dtype=np.int64), np.empty(0)
-        for bucket in buckets:
+        for bucket_rows, bucket in buckets:
             worst = best_scores[-1] if len(best_scores) == k else -np.inf
             near = bucket.candidates(unit, length, worst)
             if near is None:
                 continue
             near_ids, scores = bucket.ids[near], bucket.rows[near] @ query
-            good = (scores >= worst) & (near_ids != query_id)
+            good = (scores >= worst) & (bucket_rows[near] != row)
             all_ids = np.concatenate([best_ids, near_ids[good]])
             all_scores = np.concatenate([best_scores, scores[good]])
             top = np.lexsort((all_ids, -all_scores))[:k]
             best_ids, best_scores = all_ids[top], all_scores[top]
-        found.append((np.full(len(best_ids), query_id), best_ids, best_scores))
+        found.append((np.full(len(best_ids), number), best_ids, best_scores))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``.
+def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+    """The ``k`` rows of ``vectors`` with the highest inner product for each of its rows where ``is_query`` holds.
 
-    Both hold ``vec_id`` and ``embedding``, an array of whole numbers. Returns ``query_id,
+    ``vectors`` holds ``vec_id`` and ``embedding``, an array of whole numbers. Returns ``query_id,
     rank, vec_id, score``, ranks from 1, ties to the smaller ``vec_id``; fewer rows where
     there are fewer candidates. A row is never its own match. Scores are exact up to 2**53.
 
     Vectors that are NULL or empty, hold NULL components or have a NULL ``vec_id`` take
     no part, nor do pairs of different lengths. Rows that repeat a ``vec_id`` are
-    candidates each; repeated queries share one answer. Other columns are ignored; an
-    empty table gives no rows.
+    candidates each and queries each, with ranks of their own. Other columns are ignored;
+    an empty table gives no rows.
     """
-    whole = F.coalesce(F.forall("embedding", lambda x: x.isNotNull()) & (F.size("embedding") > 0), F.lit(False))
-
-    def usable(rows: DataFrame) -> DataFrame:
-        rows = rows.where(whole & F.col("vec_id").isNotNull())
-        return rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-
-    queries, vectors = usable(queries).dropDuplicates(["vec_id"]), usable(vectors)
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    vector_blocks = max(1, -(-vectors.count() // VECTOR_BLOCK))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int, is_query: bool) -> DataFrame:
-        return rows.select(
-            F.size("embedding").alias("bucket"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-            F.lit(is_query).alias("is_query"), "vec_id", "embedding",
-        )
+    scratch = Scratch(vectors.sparkSession)
+    asks = F.coalesce(is_query, F.lit(False)).alias("asks")
+    rows = numbered_vectors(vectors.select("vec_id", "embedding", asks), scratch)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in complete_groups(batches):
-            ids, asks = group["vec_id"].to_numpy(), group["is_query"].to_numpy()
-            rows = group["embedding"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+            ids, own, asks = (group[c].to_numpy() for c in ("vec_id", "row", "is_query"))
+            vectors = group["embedding"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
             if asks.any() and not asks.all():
-                found = best_matches(ids[asks], rows[asks], ids[~asks], rows[~asks], k)
-                columns = [pa.array(found[0]), pa.array(found[1]), pa.array(found[2].astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                number, near, scores = best_matches(vectors[asks], own[asks], own[~asks], ids[~asks], vectors[~asks], k)
+                columns = [own[asks][number], ids[asks][number], near, scores.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "query_id", "vec_id", "score"])
 
-    work = dealt(queries, "row_block", query_blocks, "col_block", vector_blocks, True).unionByName(
-        dealt(vectors, "col_block", vector_blocks, "row_block", query_blocks, False)
+    found = paired_blocks(rows.where("asks").drop("asks"), rows.drop("asks"), QUERY_BLOCK, VECTOR_BLOCK).mapInArrow(
+        search, "row long, query_id long, vec_id long, score long"
     )
-    keys = ["bucket", "row_block", "col_block"]
-    found = work.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").checkpoint()
+    scratch.remove()
+    return best
