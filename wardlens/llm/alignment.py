@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from wardlens.llm.tokens import LONG_BLANK, SPLIT_PATTERN, load_vocabulary
 from wardlens.sources.workdir import Scratch
 
-# Bytes of text that are aligned at a time, and that share one table of pair counts.
-CHUNK_BYTES = 2 << 20
+# Bytes of text that are aligned at a time, small enough for a processor's cache, and that share one table of pair counts.
+SLICE_BYTES, CHUNK_BYTES = 1 << 19, 4 << 20
 PAIR = 1 << 32
 ALIGNED = "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
@@ -38,9 +38,10 @@ class Side:
 
     def __init__(self, token_bytes: list[bytes], separators: tuple[str, str]):
         self.bytes = pa.array(token_bytes, pa.large_binary())
-        self.lengths = np.array([len(b) for b in token_bytes])
         # Each id in decimal, followed by the sign for "more of this side" or by that for "end of this side".
-        self.written = pa.array([f"{i}{s}".encode() for s in separators for i in range(len(token_bytes))], pa.large_binary())
+        width = len(str(len(token_bytes))) + 1
+        written = np.array([[f"{i}{s}" for i in range(len(token_bytes))] for s in separators], dtype=f"S{width}")
+        self.written = written.view(np.uint8).reshape(*written.shape, width)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         raise NotImplementedError
@@ -96,71 +97,72 @@ def offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
 
-def token_ends(side: Side, ids: list[np.ndarray], expected: pa.Array) -> tuple[pa.Array, pa.Table]:
-    """Which documents the tokens spell exactly, and ``doc, end, id, at`` of every token."""
-    lists = pa.LargeListArray.from_arrays(offsets(np.array([len(x) for x in ids])), np.concatenate([*ids, np.empty(0, np.int64)]))
-    flat = lists.flatten()
-    spelt = pc.binary_join(pa.LargeListArray.from_arrays(lists.offsets, side.bytes.take(flat)), pa.scalar(b"", pa.large_binary()))
+def token_ends(side: Side, texts: list[str], expected: list[bytes], starts: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """Which texts the tokens spell byte for byte, and ``doc, end, id`` of every token.
+
+    ``expected`` holds the texts' bytes, which begin at ``starts`` when laid end to end; ``end`` counts along these.
+    """
+    ids = side.encode(texts)
+    lists = pa.LargeListArray.from_arrays(offsets(np.array([len(x) for x in ids])), np.concatenate(ids))
+    spelt = side.bytes.take(lists.flatten())
+    total = np.concatenate([[0], pc.cumulative_sum(pc.binary_length(spelt)).to_numpy()])
+    bounds = total[lists.offsets.to_numpy()]
+    data = memoryview(spelt.buffers()[2] or b"").cast("B")
+    same = np.array([data[i:j] == text for i, j, text in zip(bounds, bounds[1:], expected)])
     doc = pc.list_parent_indices(lists)
-    # Running totals that start anew with every document.
-    total = pc.cumulative_sum(pa.array(side.lengths[flat.to_numpy()]))
-    before = offsets(pc.binary_length(spelt).to_numpy())[:-1]
-    end = pc.subtract(total, pa.array(before[doc.to_numpy()]))
-    table = pa.table({"doc": doc, "end": end, "id": flat, "at": pa.array(np.arange(len(flat)))})
-    return pc.equal(spelt, expected), table
-
-
-def group_digests(a: Side, b: Side, links: pa.Table, n_docs: int) -> list[str]:
-    """Per document the SHA-256 of its groups, written ``a1,a2|b1;a3|b2,b3``; an empty string without tokens."""
-    meets = pc.and_(links["met_a"], links["met_b"]).combine_chunks().to_numpy(zero_copy_only=False)
-    group = offsets(meets)[:-1]
-    parts = []
-    for side, met in ((a, "met_a"), (b, "met_b")):
-        ends = links[met].combine_chunks().to_numpy(zero_copy_only=False)
-        ids = links["id_a" if side is a else "id_b"].to_numpy()[ends]
-        parts.append((group[ends], ids + len(side.bytes) * meets[ends], links["doc"].to_numpy()[ends]))
-    (group_a, at_a, doc_a), (group_b, at_b, doc_b) = parts
+    # Running totals that start anew with every document, at the place of its own bytes.
+    end = total[1:] + (starts[:-1] - bounds[:-1])[doc.to_numpy()]
+    return same, pa.table({"doc": doc, "end": end, "id": lists.flatten()})
+
+
+def group_digests(a: Side, b: Side, ids: list[np.ndarray], met: list[np.ndarray], doc: np.ndarray, n_docs: int) -> list[str]:
+    """Per document the SHA-256 of its groups, written ``a1,a2|b1;a3|b2,b3``; an empty string without tokens.
+
+    ``ids`` and ``met`` hold, for each side and every end, the id of the token there and whether it ends there.
+    """
+    both = met[0] & met[1]
+    group = offsets(both)[:-1]
+    group_a, group_b = group[met[0]], group[met[1]]
     # A group's tokens of the first side stand before those of the second.
     place_a = np.arange(len(group_a)) + offsets(np.bincount(group_b))[group_a]
     place_b = np.arange(len(group_b)) + offsets(np.bincount(group_a))[group_b + 1]
-    order = np.empty(len(at_a) + len(at_b), dtype=np.int64)
-    order[place_a], order[place_b] = at_a, at_b + len(a.written)
-    words = pa.chunked_array([a.written, b.written]).combine_chunks().take(pa.array(order))
-    per_doc = np.bincount(doc_a, minlength=n_docs) + np.bincount(doc_b, minlength=n_docs)
-    texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets(per_doc), words), pa.scalar(b"", pa.large_binary()))
-    return [hashlib.sha256(t[:-1]).hexdigest() if t else "" for t in texts.to_pylist()]
+    written = np.empty((len(group_a) + len(group_b), a.written.shape[2]), dtype=np.uint8)
+    written[place_a] = a.written[both[met[0]].astype(np.int8), ids[0][met[0]]]
+    written[place_b] = b.written[both[met[1]].astype(np.int8), ids[1][met[1]]]
+    per_doc = np.bincount(doc[met[0]], minlength=n_docs) + np.bincount(doc[met[1]], minlength=n_docs)
+    filled = written != 0
+    bounds = offsets(filled.sum(axis=1))[offsets(per_doc)]
+    text = memoryview(written[filled])
+    return [hashlib.sha256(text[i : j - 1]).hexdigest() if i < j else "" for i, j in zip(bounds, bounds[1:])]
 
 
 def align(texts: list[str], a: Side, b: Side) -> dict[str, pa.Array]:
     """The columns of ``ALIGNED`` from ``n_a`` on, one row per text."""
-    expected = pa.array([b" " + t.encode() for t in texts], pa.large_binary())
-    spelt_a, ends_a = token_ends(a, a.encode(texts), expected)
-    spelt_b, ends_b = token_ends(b, b.encode(texts), expected)
-    aligned = pc.and_(pc.and_(spelt_a, spelt_b), pa.array([bool(t) for t in texts]))
-    ends_a, ends_b = (t.filter(aligned.take(t["doc"].combine_chunks())) for t in (ends_a, ends_b))
-    links = ends_a.join(
-        ends_b, keys=["doc", "end"], join_type="full outer", left_suffix="_a", right_suffix="_b", use_threads=False
-    ).sort_by([("doc", "ascending"), ("end", "ascending")])
-    links = links.append_column("met_a", pc.is_valid(links["id_a"])).append_column("met_b", pc.is_valid(links["id_b"]))
+    n, expected = len(texts), [b" " + t.encode() for t in texts]
+    starts = offsets(np.array(list(map(len, expected))))
+    same_a, ends_a = token_ends(a, texts, expected, starts)
+    same_b, ends_b = token_ends(b, texts, expected, starts)
+    aligned = same_a & same_b & np.array([bool(t) for t in texts])
+    if not aligned.all():
+        ends_a, ends_b = (t.filter(pa.array(aligned[t["doc"].to_numpy()])) for t in (ends_a, ends_b))
+    links = ends_a.select(["end", "id"]).join(
+        ends_b.select(["end", "id"]), keys="end", join_type="full outer", left_suffix="_a", right_suffix="_b", use_threads=False
+    ).sort_by("end")
+    doc = np.searchsorted(starts, links["end"].to_numpy(), side="left") - 1
+    met = [pc.is_valid(links[c]).to_numpy() for c in ("id_a", "id_b")]
     # A token covers all ends since the token before it; every text's last end closes both sides.
-    for name in ("id_a", "id_b"):
-        whole = pc.fill_null_backward(links[name].combine_chunks())
-        links = links.set_column(links.column_names.index(name), name, whole)
-    n = len(texts)
-    doc = links["doc"].to_numpy()
-    met_a, met_b = (links[c].to_numpy() for c in ("met_a", "met_b"))
-    pair = pc.add(pc.multiply(links["id_a"], PAIR), links["id_b"])
-    counted = pa.table({"doc": links["doc"], "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")])
-    counted = counted.sort_by([("doc", "ascending"), ("pair", "ascending")])
-    starts = pa.array(offsets(np.bincount(counted["doc"].to_numpy(), minlength=n)), pa.int32())
+    id_a, id_b = (pc.fill_null_backward(links[c].combine_chunks()).to_numpy() for c in ("id_a", "id_b"))
+    # Groups come out in the order in which they are first met, so by document.
+    counted = pa.table({"doc": doc, "pair": id_a * PAIR + id_b}).group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")])
+    lists = pa.array(offsets(np.bincount(counted["doc"].to_numpy(), minlength=n)), pa.int32())
     return {
-        "n_a": pa.array(np.bincount(doc[met_a], minlength=n)),
-        "n_b": pa.array(np.bincount(doc[met_b], minlength=n)),
-        "n_groups": pa.array(np.bincount(doc[met_a & met_b], minlength=n)),
+        "n_a": pa.array(np.bincount(doc[met[0]], minlength=n)),
+        "n_b": pa.array(np.bincount(doc[met[1]], minlength=n)),
+        "n_groups": pa.array(np.bincount(doc[met[0] & met[1]], minlength=n)),
         "n_links": pa.array(np.bincount(doc, minlength=n)),
-        "groups_sha256": pa.array(group_digests(a, b, links, n), pa.string()),
-        "pairs": pa.ListArray.from_arrays(starts, counted["pair"].combine_chunks()),
-        "times": pa.ListArray.from_arrays(starts, counted["count_all"].combine_chunks().cast(pa.int32())),
+        "groups_sha256": pa.array(group_digests(a, b, [id_a, id_b], met, doc, n), pa.string()),
+        "pairs": pa.ListArray.from_arrays(lists, counted["pair"].combine_chunks()),
+        "times": pa.ListArray.from_arrays(lists, counted["count_all"].combine_chunks().cast(pa.int32())),
     }
 
 
@@ -210,19 +212,21 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_path: str) ->
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = sides(byte_level_path, piece_path)
-        # Unique as long as a task has fewer than 2**32 chunks.
-        chunk = TaskContext.get().partitionId() * PAIR
+        seen = 0
         for batch in batches:
             sizes = offsets(pc.binary_length(batch.column("text")).to_numpy())
             start = 0
             while start < len(batch):
-                stop = max(start + 1, int(np.searchsorted(sizes, sizes[start] + CHUNK_BYTES)) - 1)
+                stop = max(start + 1, int(np.searchsorted(sizes, sizes[start] + SLICE_BYTES)) - 1)
                 part = batch.slice(start, stop - start)
+                # Unique as long as a task has fewer than 2**32 chunks.
+                chunk = TaskContext.get().partitionId() * PAIR + seen // CHUNK_BYTES
                 columns = align(part.column("text").to_pylist(), a, b)
                 yield pa.RecordBatch.from_pydict(
                     {"chunk": pa.array(np.full(len(part), chunk)), "doc_id": part.column("doc_id"), **columns}
                 )
-                start, chunk = stop, chunk + 1
+                seen += int(sizes[stop] - sizes[start])
+                start = stop
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = scratch.store(texts.mapInArrow(aligned, ALIGNED))
