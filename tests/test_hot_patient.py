@@ -2,7 +2,7 @@
 
 The input is derived from the small tables: every third encounter is
 reassigned to patient 1 (a made-up frequent visitor), so that patient's
-rows span several range partitions of the ordered operators.
+rows are cut into many slices by the ordered operators.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, at_cut_off, duck_for
 from wardlens import jobs
+from wardlens.operators import ordered
 from wardlens.plans.sql import reference_sql
 from wardlens.sources.schemas import TABLE_SCHEMAS
 
@@ -30,6 +31,11 @@ REPORTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_rows_are_hot(monkeypatch):
+    monkeypatch.setattr(ordered, "HOT_ROWS", 50)
+
+
 @pytest.fixture(scope="module")
 def hot_tables(spark, data_root, scratch) -> str:
     src = os.path.join(data_root, "sf0.001")

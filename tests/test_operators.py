@@ -10,13 +10,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
-from wardlens.operators import graph
+from wardlens.operators import graph, ordered
 from wardlens.operators.graph import bipartite_components, connected_components
-from wardlens.operators.ordered import grouped_next, grouped_prefix_sum, grouped_row_number, repeat_rows
+from wardlens.operators.ordered import grouped_next, grouped_prefix_sum, grouped_row_number, grouped_running, repeat_rows
 from wardlens.operators.ranking import dense_rank_desc, first_rank_ties, tie_ranks
 from wardlens.operators.versions import merge_versions
 
 
+@pytest.fixture(autouse=True, params=[100, 1_000_000])
+def hot_rows(request, monkeypatch):
+    """Every operator runs with its largest groups cut into slices, and with all groups whole."""
+    monkeypatch.setattr(ordered, "HOT_ROWS", request.param)
+    monkeypatch.setattr(ordered, "NUMBERS_PER_SLICE", 64)
+
+
 @pytest.fixture(scope="module")
 def visits(spark):
     """Group 1 holds about two thirds of the rows; times repeat and some are NULL."""
@@ -31,7 +38,7 @@ def visits(spark):
 
 
 def test_row_number_matches_window(visits):
-    got = grouped_row_number(visits, ["g"], [("t", False), ("id", False)], "rn", num_partitions=7)
+    got = grouped_row_number(visits, ["g"], [("t", False), ("id", False)], "rn")
     w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first(), "id")
     expected = visits.withColumn("rn", F.row_number().over(w).cast("long"))
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
@@ -39,12 +46,22 @@ def test_row_number_matches_window(visits):
 
 def test_prefix_sum_matches_window(visits):
     weighted = visits.withColumn("w", (F.col("id") % 5).cast("long"))
-    got = grouped_prefix_sum(weighted, ["g"], [("t", True), ("id", False)], "w", "before", num_partitions=5)
+    got = grouped_prefix_sum(weighted, ["g"], [("t", True), ("id", False)], "w", "before")
     w = Window.partitionBy("g").orderBy(F.col("t").desc_nulls_last(), "id").rowsBetween(Window.unboundedPreceding, -1)
     expected = weighted.withColumn("before", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("long"))
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
 
 
+@pytest.mark.parametrize("with_current", [False, True])
+def test_running_maximum_matches_window(visits, with_current):
+    got = grouped_running(visits, ["g"], [("t", False), ("id", False)], F.col("id") % 97, "max", "top", with_current)
+    w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first(), "id").rowsBetween(
+        Window.unboundedPreceding, 0 if with_current else -1
+    )
+    expected = visits.withColumn("top", F.max(F.col("id") % 97).over(w))
+    assert as_multiset(got.drop("_slice").collect()) == as_multiset(expected.collect())
+
+
 def test_tie_ranks_match_sql_rank(visits):
     got = tie_ranks(visits, ["g"], "t", descending=True, rank_col="rnk")
     expanded = repeat_rows(got, "n_tied").select("g", "t", "rnk")
@@ -63,8 +80,7 @@ def test_first_rank_ties(visits, latest):
 
 def test_next_candidate_matches_brute_force(spark, visits):
     events = visits.where(F.col("t").isNotNull()).withColumn("cand", (F.col("id") % 3) == 0)
-    got = grouped_next(events, ["g"], [("t", False), ("id", False)], F.col("cand"), ["id", "t"],
-                       num_partitions=6)
+    got = grouped_next(events, ["g"], ["t", "id"], F.col("cand"), ["id", "t"])
     rows = events.collect()
     by_group = {}
     for r in rows:
@@ -149,7 +165,7 @@ def test_components_without_links(spark):
 def test_prefix_sum_with_a_null_group_across_partitions(spark):
     rows = [(None, i, 1) for i in range(300)] + [(7, i, 2) for i in range(50)]
     df = spark.createDataFrame(rows, "g long, t long, w long")
-    got = grouped_prefix_sum(df, ["g"], [("t", False)], "w", "before", num_partitions=6)
+    got = grouped_prefix_sum(df, ["g"], [("t", False)], "w", "before")
     w = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("before", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("long"))
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
@@ -158,6 +174,5 @@ def test_prefix_sum_with_a_null_group_across_partitions(spark):
 def test_next_with_a_null_group_across_partitions(spark):
     rows = [(None, i, i % 50 == 0) for i in range(300)]
     df = spark.createDataFrame(rows, "g long, t long, c boolean")
-    got = {r.t: r.next_t for r in grouped_next(df, ["g"], [("t", False)], F.col("c"), ["t"],
-                                                  num_partitions=6).collect()}
+    got = {r.t: r.next_t for r in grouped_next(df, ["g"], ["t"], F.col("c"), ["t"]).collect()}
     assert got == {t: next((u for u in range(t + 1, 300) if u % 50 == 0), None) for t in range(300)}

@@ -130,7 +130,7 @@ def encounter_version_changes(encounters: DataFrame, encounter_updates: DataFram
     feed versions by ``updated_dts``; exact repeats count once. ``changed``
     lists the differing fields comma-joined, in field order ('' when a version
     repeats its predecessor's values); NULLs compare equal. Each version looks
-    forward to the next with the range-split look-up, so an encounter with a
+    forward to the next in slices of time, so an encounter with a
     very long history does not gather in one task.
     """
     feed = encounter_updates.select(*CURRENT_ENCOUNTER_COLUMNS).dropDuplicates(["encounter_id", "updated_dts"])
@@ -140,7 +140,7 @@ def encounter_version_changes(encounters: DataFrame, encounter_updates: DataFram
     )
     versions = stored.unionByName(feed)
     paired = grouped_next(
-        versions, ["encounter_id"], [("updated_dts", False)], is_candidate=F.lit(True),
+        versions, ["encounter_id"], ["updated_dts"], is_candidate=F.lit(True),
         value_cols=[*VERSION_FIELDS, "updated_dts"],
     ).where(F.col("next_updated_dts").isNotNull())
     changed = F.concat_ws(",", *[

@@ -258,9 +258,7 @@ def department_daily_census(encounters: DataFrame, as_of=None) -> DataFrame:
     occupies every calendar day from its admission date to its discharge date,
     both included. Each stay adds +1 on its admission day and -1 on the day
     after its discharge; the census is the running sum of those changes per
-    department, and it holds until the next listed day. The running sum uses
-    the range-split prefix sum, so a department with a third of all visits is
-    spread over many tasks.
+    department, and it holds until the next listed day.
     """
     stays = encounters.where(valid_encounter(as_of) & ended_stay(as_of))
     changes = stays.select("department_id", F.to_date("start_dts").alias("day"), F.lit(1).alias("d")).unionByName(
@@ -324,7 +322,7 @@ def _next_admissions(encounters: DataFrame, days: int, as_of, carry: list[str])
         F.col("encounter_id").alias("eid"), *carry,
     )
     looked = grouped_next(
-        admits.unionByName(discharges), ["patient_id"], [("t", False), ("kind", False), ("eid", False)],
+        admits.unionByName(discharges), ["patient_id"], ["t", "kind", "eid"],
         is_candidate=F.col("kind") == 0, value_cols=["eid", "t"],
     ).where(F.col("kind") == 1)
     within = F.col("next_t") <= F.col("t") + F.make_dt_interval(F.lit(days))

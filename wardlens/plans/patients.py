@@ -1,7 +1,7 @@
 """Patient reports: first and latest visits, rankings, ages, record numbers and genders.
 
 Per-patient rankings aggregate encounters per (patient, start time) first and
-rank that smaller table with range-split prefix sums, so a frequent visitor
+rank that smaller table with sliced prefix sums, so a frequent visitor
 is spread over many tasks; rows of tied encounters are re-emitted from the
 tie counts instead of re-joining the encounter table.
 """
@@ -78,12 +78,12 @@ def patient_admission_gaps(encounters: DataFrame, as_of=None) -> DataFrame:
 
     A gap is the midnights crossed from one admission to the next (admissions
     ordered by start, then encounter id, so equal starts give a gap of 0).
-    Each admission looks forward to the next with the range-split look-up, so
+    Each admission looks forward to the next in slices of time, so
     a frequent visitor does not gather in one task.
     """
     valid = encounters.where(valid_encounter(as_of)).select("encounter_id", "patient_id", "start_dts")
     paired = grouped_next(
-        valid, ["patient_id"], [("start_dts", False), ("encounter_id", False)],
+        valid, ["patient_id"], ["start_dts", "encounter_id"],
         is_candidate=F.lit(True), value_cols=["start_dts"],
     ).where(F.col("next_start_dts").isNotNull())
     gaps = paired.select("patient_id", days_crossed("start_dts", "next_start_dts").alias("gap"))
