@@ -19,7 +19,7 @@ from wardlens.plans.encounters import department_daily_census, length_of_stay_pe
 from wardlens.plans.sql import reference_sql
 from wardlens.sources.schemas import ENCOUNTER_UPDATES
 from wardlens.sources.tables import ClinicalTables, SchemaMismatchError
-from wardlens.sources.versioned import fixed_cut_off
+from wardlens.sources.cut_off import fixed_cut_off
 from wardlens.sources.workdir import shared_folder
 from wardlens.streaming import feed
 
@@ -216,6 +216,25 @@ def test_resumed_run_keeps_its_first_cut_off(spark, fresh):
     assert fixed_cut_off(spark, fresh, "2001-01-01 00:00:00") == first
 
 
+def test_a_finished_suite_starts_anew_with_a_later_clock(spark, small, fresh, monkeypatch):
+    monkeypatch.setattr(suite, "ANALYSES", {k: suite.ANALYSES[k] for k in ("q06_provider_workload_ranking", "q14_admission_periods")})
+    tables = ClinicalTables(spark, small)
+    for year in ("2001", "2012", "2012"):
+        suite.clinical_report_suite(spark, tables, fresh, f"{year}-01-01 00:00:00")
+        periods = suite.read_result(spark, fresh, "q14_admission_periods")
+        expected = suite.ANALYSES["q14_admission_periods"](tables, f"{year}-01-01 00:00:00")
+        assert as_multiset(periods.collect()) == as_multiset(expected.collect())
+
+
+def test_streams_read_tables_named_by_database(spark, small, fresh):
+    spark.sql(f"CREATE DATABASE feed_test LOCATION '{fresh}/db'")
+    for name in ("encounters", "encounter_updates"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.saveAsTable(f"feed_test.{name}")
+    got = jobs.encounter_updates_stream_upsert(spark, "catalog:feed_test", store_dir=f"{fresh}/store")
+    expected = duck_for(small).execute(reference_sql("current_encounters")).fetchall()
+    assert as_multiset(got.collect()) == as_multiset(expected)
+
+
 def test_default_cut_off_is_now(spark):
     row = spark.sql("SELECT 0 AS deleted_ind, TIMESTAMP_NTZ '2024-05-01 10:00:00' AS start_dts")
     assert row.where(valid_encounter()).count() == 1

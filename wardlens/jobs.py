@@ -24,7 +24,7 @@ from wardlens.plans import quality as qa
 from wardlens.plans import suite
 from wardlens.sources.schemas import TABLE_SCHEMAS
 from wardlens.sources.tables import ClinicalTables, table_path
-from wardlens.sources.versioned import fixed_cut_off
+from wardlens.sources.cut_off import fixed_cut_off
 from wardlens.sources.workdir import shared_folder
 from wardlens.streaming import feed
 
@@ -460,7 +460,7 @@ def diagnosis_facts_build(spark, tables_dir, store_dir: str | None = None, as_of
 
 def clinical_report_suite(spark, tables_dir, out_dir: str | None = None, as_of=None) -> DataFrame:
     out = out_dir or work_dir(spark, "reports", tables_dir, str(as_of))
-    return suite.clinical_report_suite(spark, _t(spark, tables_dir), out, fixed_cut_off(spark, out, as_of))
+    return suite.clinical_report_suite(spark, _t(spark, tables_dir), out, as_of)
 
 
 # Streaming --------------------------------------------------------------------------------

@@ -11,9 +11,10 @@ from wardlens.functions.dates import days_crossed, hours_crossed, ts_literal, ye
 from wardlens.functions.validity import as_of_column, is_valid_encounter
 from wardlens.operators.ordered import grouped_next
 from wardlens.operators.versions import merge_versions
-from wardlens.sources import versioned
 from wardlens.sources.schemas import CURRENT_ENCOUNTER_COLUMNS, TABLE_SCHEMAS
+from wardlens.sources.store import Change, TableStore
 from wardlens.sources.tables import read_table, table_path
+from wardlens.sources.workdir import Scratch
 
 
 def table_stats(df: DataFrame, table_name: str) -> DataFrame:
@@ -75,25 +76,34 @@ def encounter_state_as_of(encounters: DataFrame, encounter_updates: DataFrame, a
     return curate_encounters(encounters, seen)
 
 
-def write_current_encounters(spark: SparkSession, encounters: DataFrame, encounter_updates: DataFrame,
-                             table_root: str) -> DataFrame:
-    """Merge a batch of updates into the written current-encounter table and return it.
+def merge_current(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """``current`` encounters with those of ``newer`` whose version is not older."""
+    return merge_versions(current, newer, "encounter_id", "updated_dts", CURRENT_ENCOUNTER_COLUMNS)
+
+
+def store_current_encounters(change: Change, name: str, encounters: DataFrame, encounter_updates: DataFrame) -> None:
+    """Bring the stored current encounters ``name`` up to date with an extract and a part of the feed.
 
-    ``encounters`` is read on every call, so a refreshed extract brings in its new
-    encounters; versions that earlier updates brought take part beside the new
-    ones. Each merge is committed as a new version, so a rerun on the same inputs
-    leaves the same rows.
+    ``encounters`` may be a refreshed extract with new rows. Only buckets with an encounter that is new or
+    changed are rewritten, so a rerun on the same inputs writes nothing; what earlier updates brought stays.
     """
-    current = versioned.latest_version(spark, table_root)
-    if current is not None:
-        written = versioned.read_part(spark, table_root, "encounters", current)
-        encounter_updates = encounter_updates.unionByName(
-            written.where(F.col("updated_dts").isNotNull()).select(*encounter_updates.columns)
-        )
-    merged = curate_encounters(encounters, encounter_updates)
-    new_version = 0 if current is None else current + 1
-    versioned.write_version(spark, table_root, new_version, {"encounters": merged})
-    return versioned.read_part(spark, table_root, "encounters", new_version)
+    state = curate_encounters(encounters, encounter_updates)
+    if name not in change.tables:
+        change.replace(name, state, "encounter_id")
+        return
+    scratch = Scratch(state.sparkSession)
+    change.merge(name, scratch.store(state.subtract(change.read(name))), merge_current)
+    scratch.remove()
+
+
+def write_current_encounters(spark: SparkSession, encounters: DataFrame, encounter_updates: DataFrame,
+                             table_root: str) -> DataFrame:
+    """Merge a batch of updates into the stored current encounters below ``table_root`` and return them."""
+    store = TableStore(spark, table_root)
+    change = store.change()
+    store_current_encounters(change, "encounters", encounters, encounter_updates)
+    change.commit()
+    return store.read("encounters")
 
 
 def encounter_change_history(encounter_updates: DataFrame, encounters: DataFrame) -> DataFrame:

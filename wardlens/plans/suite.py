@@ -2,7 +2,8 @@
 
 A result counts as done only once its completion record is written, after
 its data is fully committed, so a partial result is never reported. A rerun
-skips done analyses without touching them and completes the rest.
+skips done analyses without touching them and completes the rest. After a
+finished run, a later cut-off starts a new one, which replaces the results.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from wardlens.plans import diagnoses as dx
 from wardlens.plans import encounters as enc
 from wardlens.plans import patients as pt
 from wardlens.plans import providers as pv
+from wardlens.sources.cut_off import fixed_cut_off
 from wardlens.sources.tables import ClinicalTables
 
 Analysis = Callable[[ClinicalTables, object], DataFrame]
@@ -55,20 +57,22 @@ ANALYSES: dict[str, Analysis] = {
     "q19_shared_patients_undeleted": lambda t, a: pv.shared_patients_undeleted(t.encounters, t.providers),
 }
 
-_DONE_SCHEMA = "analysis string, n_rows long"
+_RESULT_SCHEMA = "analysis string, n_rows long"
+_DONE_SCHEMA = f"{_RESULT_SCHEMA}, as_of string"
 
 
 def _done_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/_done/{name}"
 
 
-def completed(spark: SparkSession, out_dir: str) -> dict[str, int]:
-    """Row counts of the analyses with a committed completion record (at most one per analysis)."""
+def completed(spark: SparkSession, out_dir: str, as_of: str) -> dict[str, int]:
+    """Row counts of the analyses with a committed completion record of the run with this cut-off."""
     try:
         done = spark.read.schema(_DONE_SCHEMA).json(f"{out_dir.rstrip('/')}/_done/*")
     except AnalysisException:
         return {}
-    return {r.analysis: r.n_rows for r in done.where(F.col("analysis").isin(*ANALYSES)).collect()}
+    chosen = done.where(F.col("analysis").isin(*ANALYSES) & (F.col("as_of") == as_of))
+    return {r.analysis: r.n_rows for r in chosen.collect()}
 
 
 def is_done(spark: SparkSession, out_dir: str, name: str) -> bool:
@@ -79,31 +83,32 @@ def is_done(spark: SparkSession, out_dir: str, name: str) -> bool:
         return False
 
 
-def run_analysis(spark: SparkSession, tables: ClinicalTables, out_dir: str, name: str, as_of) -> None:
+def run_analysis(spark: SparkSession, tables: ClinicalTables, out_dir: str, name: str, as_of: str) -> None:
     """Write one analysis result, then its completion record with the written row count."""
     result_path = f"{out_dir.rstrip('/')}/{name}"
     ANALYSES[name](tables, as_of).write.mode("overwrite").parquet(result_path)
     n_rows = spark.read.parquet(result_path).count()
-    spark.createDataFrame([(name, n_rows)], _DONE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(name, n_rows, as_of)], _DONE_SCHEMA).coalesce(1).write.mode("overwrite").json(
         _done_path(out_dir, name)
     )
 
 
-def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir: str, as_of,
+def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir: str, as_of=None,
                           parallelism: int = 8) -> DataFrame:
     """Run every analysis not yet done into ``out_dir``; return (analysis, n_rows) for all of them.
 
-    Pending analyses are submitted from ``parallelism`` threads, so several
+    An unfinished run goes on with the cut-off it was started with. Pending analyses are submitted from ``parallelism`` threads, so several
     small Spark jobs share the cluster instead of running one after another.
     """
-    done = completed(spark, out_dir)
+    as_of = fixed_cut_off(spark, out_dir, as_of, lambda cut_off: len(completed(spark, out_dir, cut_off)) == len(ANALYSES))
+    done = completed(spark, out_dir, as_of)
     pending = [name for name in ANALYSES if name not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for future in [pool.submit(run_analysis, spark, tables, out_dir, name, as_of) for name in pending]:
             future.result()
-    finished = completed(spark, out_dir)
+    finished = completed(spark, out_dir, as_of)
     return spark.createDataFrame(
-        [(name, finished[name]) for name in ANALYSES if name in finished], _DONE_SCHEMA
+        [(name, finished[name]) for name in ANALYSES if name in finished], _RESULT_SCHEMA
     )
 
 

@@ -1 +1 @@
-"""Declared schemas, checked table reading, staged session tables and versioned tables."""
+"""Declared schemas, checked table reading, staged session tables and a bucketed store of tables."""

@@ -23,9 +23,9 @@ class SchemaMismatchError(ValueError):
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Where a folder of tables keeps ``name``. Streams read files, so a catalog database has no such place."""
+    """Where a folder of tables keeps ``name``; for a catalog database the table's full name with the same prefix."""
     if tables_dir.startswith(CATALOG_PREFIX):
-        raise ValueError(f"{name!r} is read as files here; give the folder of the tables, not {tables_dir!r}")
+        return f"{tables_dir}.{name}"
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -54,10 +54,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     read the tables registered in a catalog database (``<database>.<name>``).
     """
     declared = TABLE_SCHEMAS[name]
-    if tables_dir.startswith(CATALOG_PREFIX):
-        df = spark.table(f"{tables_dir[len(CATALOG_PREFIX):]}.{name}")
-    else:
-        df = spark.read.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    df = spark.table(path.removeprefix(CATALOG_PREFIX)) if path.startswith(CATALOG_PREFIX) else spark.read.parquet(path)
     check_schema(name, df.schema, declared)
     return df.select(*declared.fieldNames())
 

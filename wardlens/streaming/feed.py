@@ -2,11 +2,10 @@
 
 The feed is read with the file stream source, so every file is processed once
 and Spark's checkpoint remembers which files are done. Each micro-batch is
-merged into a versioned table whose version number is the batch id: when a
-batch is re-run after a crash its version is simply rewritten from the same
-previous version and the same rows, so nothing is applied twice or lost.
-Merging compares version times, so rows arriving late are never dropped and
-need no lateness cut-off; exact repeats change nothing.
+merged into a bucketed store, of which it rewrites only the buckets that it
+touches. Merging compares version times: rows arriving late are never dropped and
+need no lateness cut-off, exact repeats change nothing, and a batch that runs
+again after a crash leaves the same rows.
 """
 
 from __future__ import annotations
@@ -17,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.validity import valid_encounter
-from wardlens.plans.curation import curate_encounters
-from wardlens.sources import versioned
+from wardlens.plans.curation import curate_encounters, merge_current
 from wardlens.sources.schemas import CURRENT_ENCOUNTER_COLUMNS, ENCOUNTER_UPDATES
+from wardlens.sources.store import TableStore
+from wardlens.sources.tables import CATALOG_PREFIX, check_schema
 
-
-# Feed files taken per micro-batch. Every batch rewrites the current table, so
-# fewer, larger batches cost less; the merge does not depend on batch size.
+# Feed files taken per micro-batch; the merge does not depend on batch size.
 FILES_PER_BATCH = 256
 
 
@@ -38,18 +36,20 @@ def source_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _feed(spark: SparkSession, updates_path: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(ENCOUNTER_UPDATES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_glob(updates_path))
-    )
+def _feed(spark: SparkSession, updates: str, files_per_batch: int) -> DataFrame:
+    """The feed as a stream, from Parquet files or from a table named ``catalog:<database>.<table>``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if updates.startswith(CATALOG_PREFIX):
+        name = updates.removeprefix(CATALOG_PREFIX)
+        check_schema(name, spark.table(name).schema, ENCOUNTER_UPDATES)
+        return reader.table(name)
+    return reader.schema(ENCOUNTER_UPDATES).parquet(source_glob(updates))
 
 
-def _run(spark: SparkSession, updates_path: str, table_root: str, files_per_batch: int,
+def _run(spark: SparkSession, updates: str, table_root: str, files_per_batch: int,
          apply_batch: Callable[[DataFrame, int], None]) -> None:
     query = (
-        _feed(spark, updates_path, files_per_batch)
+        _feed(spark, updates, files_per_batch)
         .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{table_root.rstrip('/')}/_stream_checkpoint")
         .trigger(availableNow=True)
@@ -64,28 +64,27 @@ def _initial_state(encounters: DataFrame) -> DataFrame:
     )
 
 
-def stream_current_encounters(spark: SparkSession, encounters: DataFrame, updates_path: str,
+def stream_current_encounters(spark: SparkSession, encounters: DataFrame, updates: str,
                               table_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Upsert every feed batch into the current encounter table; return the table after the feed.
 
-    ``encounters`` is the state before the first batch. Stopping at any point
-    and calling again resumes from the checkpoint under ``table_root``.
+    ``encounters`` is the state before the first batch, ``updates`` the feed: a path or
+    ``catalog:<database>.<table>``. Stopping at any point and calling again resumes from
+    the checkpoint under ``table_root``.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = versioned.latest_version(session, table_root, before=batch_id)
-        base = (
-            encounters if previous is None
-            else versioned.read_part(session, table_root, "encounters", previous)
-        )
-        versioned.write_part(curate_encounters(base, batch), table_root, batch_id, "encounters")
-        versioned.commit(session, table_root, batch_id)
+        change = TableStore(batch.sparkSession, table_root).change()
+        change.merge("encounters", batch, merge_current)
+        change.commit()
 
-    _run(spark, updates_path, table_root, files_per_batch, apply_batch)
-    if versioned.latest_version(spark, table_root) is None:
-        return _initial_state(encounters)
-    return versioned.read_part(spark, table_root, "encounters")
+    store = TableStore(spark, table_root)
+    if not store.state()[1]:
+        change = store.change()
+        change.replace("encounters", _initial_state(encounters), "encounter_id")
+        change.commit()
+    _run(spark, updates, table_root, files_per_batch, apply_batch)
+    return store.read("encounters")
 
 
 def daily_admissions(encounters: DataFrame, as_of=None) -> DataFrame:
@@ -97,41 +96,37 @@ def daily_admissions(encounters: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def stream_department_admissions(spark: SparkSession, encounters: DataFrame, updates_path: str,
+def stream_department_admissions(spark: SparkSession, encounters: DataFrame, updates: str,
                                  table_root: str, as_of=None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep valid admissions per department and day current while encounter versions stream in.
 
-    Each batch retracts the counts of the versions it replaces and adds those
-    of the new current versions, so only the touched encounters are counted
-    again; the running table and the encounter state are committed together.
+    Each batch takes back the counts of the versions it replaces and adds those of the new
+    current versions, so only its own encounters are counted again. Counts and encounters
+    change in one commit. The parameters are those of :func:`stream_current_encounters`.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = versioned.latest_version(session, table_root, before=batch_id)
-        if previous is None:
-            state = _initial_state(encounters)
-            counts = daily_admissions(encounters, as_of)
-        else:
-            state = versioned.read_part(session, table_root, "encounters", previous)
-            counts = versioned.read_part(session, table_root, "admissions", previous)
-        touched = batch.select("encounter_id").distinct()
-        new_state = versioned.write_part(curate_encounters(state, batch), table_root, batch_id, "encounters")
-        retract = daily_admissions(state.join(touched, "encounter_id", "left_semi"), as_of).withColumn(
-            "n_admissions", -F.col("n_admissions")
-        )
-        add = daily_admissions(new_state.join(touched, "encounter_id", "left_semi"), as_of)
+        change = TableStore(batch.sparkSession, table_root).change()
+        before = change.read("encounters").join(batch.select("encounter_id").distinct(), "encounter_id", "left_semi")
+        after = curate_encounters(before, batch)
+        retract = daily_admissions(before, as_of).withColumn("n_admissions", -F.col("n_admissions"))
         updated = (
-            counts.unionByName(retract)
-            .unionByName(add)
+            change.read("admissions")
+            .unionByName(retract)
+            .unionByName(daily_admissions(after, as_of))
             .groupBy("department_id", "day")
             .agg(F.sum("n_admissions").cast("long").alias("n_admissions"))
             .where(F.col("n_admissions") > 0)
         )
-        versioned.write_part(updated, table_root, batch_id, "admissions")
-        versioned.commit(session, table_root, batch_id)
-
-    _run(spark, updates_path, table_root, files_per_batch, apply_batch)
-    if versioned.latest_version(spark, table_root) is None:
-        return daily_admissions(encounters, as_of)
-    return versioned.read_part(spark, table_root, "admissions")
+        change.replace("admissions", updated, "day")
+        change.merge("encounters", batch, merge_current)
+        change.commit()
+
+    store = TableStore(spark, table_root)
+    if not store.state()[1]:
+        change = store.change()
+        change.replace("encounters", _initial_state(encounters), "encounter_id")
+        change.replace("admissions", daily_admissions(encounters, as_of), "day")
+        change.commit()
+    _run(spark, updates, table_root, files_per_batch, apply_batch)
+    return store.read("admissions")
