@@ -47,12 +47,14 @@ def spark(scratch) -> SparkSession:
 
 # Cut-off of the reference SQL, after all rows of the tables.
 AS_OF = "2020-01-01 00:00:00"
+# Made up for the tests; keys the pseudonyms of the research extract.
+SECRET = "test"
 
 
 def at_cut_off(job):
-    """``job`` with its cut-off fixed, where it has one."""
-    names = {"as_of", "at"} & set(inspect.signature(job).parameters)
-    return functools.partial(job, **{name: AS_OF for name in names})
+    """``job`` with its cut-off fixed and the test's secret, where it takes them."""
+    values = {"as_of": AS_OF, "at": AS_OF, "secret": SECRET}
+    return functools.partial(job, **{name: values[name] for name in values.keys() & inspect.signature(job).parameters})
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
@@ -67,7 +69,7 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):
         return round(float(v), 9)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def _key(row):

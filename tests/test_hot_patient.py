@@ -28,6 +28,7 @@ REPORTS = {
     "providers_per_patient": "providers_per_patient",
     "patient_visit_summary": "patient_visit_summary",
     "patient_admission_gaps": "patient_admission_gaps",
+    "care_episodes": "care_episodes",
 }
 
 

@@ -93,6 +93,7 @@ CASES = {
     "diagnosis_co_occurrence": "diagnosis_co_occurrence",
     "provider_readmission_rates": "provider_readmission_rates",
     "encounter_version_changes": "encounter_version_changes",
+    "care_episodes": "care_episodes",
 }
 
 # Jobs that write tables: they get a fresh store folder.
@@ -104,6 +105,10 @@ WRITING = {
     "diagnosis_facts_build": "diagnosis_facts",
     "encounter_updates_stream_upsert": "current_encounters",
     "department_admissions_stream": "daily_department_admissions",
+    "encounter_version_periods": "encounter_version_periods",
+    "refresh_reporting_store": "provider_activity",
+    "merge_duplicate_patients": "master_patients",
+    "deidentified_encounter_extract": "deidentified_encounters",
 }
 
 FOLDERS = ["sf0.001", "odd"]

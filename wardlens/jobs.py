@@ -18,10 +18,11 @@ from wardlens.functions.validity import valid_encounter
 from wardlens.plans import curation as cur
 from wardlens.plans import diagnoses as dx
 from wardlens.plans import encounters as enc
+from wardlens.plans import episodes, exports, history, masters
 from wardlens.plans import patients as pt
 from wardlens.plans import providers as pv
 from wardlens.plans import quality as qa
-from wardlens.plans import suite
+from wardlens.plans import reporting, suite
 from wardlens.sources.schemas import TABLE_SCHEMAS
 from wardlens.sources.tables import ClinicalTables, table_path
 from wardlens.sources.cut_off import fixed_cut_off
@@ -377,6 +378,10 @@ def duration_label_summary(spark, tables_dir, as_of=None) -> DataFrame:
     return enc.duration_label_summary(_t(spark, tables_dir).encounters, as_of)
 
 
+def care_episodes(spark, tables_dir, as_of=None) -> DataFrame:
+    return episodes.care_episodes(_t(spark, tables_dir).encounters, as_of)
+
+
 def duplicate_patient_clusters(spark, tables_dir) -> DataFrame:
     return pt.duplicate_patient_clusters(_t(spark, tables_dir).patients)
 
@@ -427,6 +432,44 @@ def curate_encounters(spark, tables_dir, store_dir: str | None = None) -> DataFr
     return cur.write_current_encounters(spark, t.encounters, t.encounter_updates, root)
 
 
+def encounter_version_periods(spark, tables_dir, store_dir: str | None = None) -> DataFrame:
+    """Bring the written history of all encounters up to date and return it."""
+    t = _t(spark, tables_dir)
+    root = store_dir or work_dir(spark, "history", tables_dir)
+    return history.write_version_periods(spark, t.encounters, t.encounter_updates, root)
+
+
+def refresh_reporting_store(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
+    """Refresh the reporting store and return provider activity per month from what it holds."""
+    root = store_dir or work_dir(spark, "reporting", tables_dir)
+    return reporting.refresh_reporting_store(spark, tables_dir, root, as_of)
+
+
+def merge_duplicate_patients(spark, tables_dir, store_dir: str | None = None) -> DataFrame:
+    """Write master patients and the tables that refer to them; return the master patients."""
+    t = _t(spark, tables_dir)
+    root = store_dir or work_dir(spark, "master_patients", tables_dir)
+    return masters.merge_duplicate_patients(spark, t.patients, t.patient_mrns, t.encounters, root)
+
+
+def patient_chart_export(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write every patient's chart as one nested record."""
+    t = _t(spark, tables_dir)
+    path = f"{store_dir or work_dir(spark, 'exports', tables_dir, str(as_of))}/patient_charts"
+    exports.patient_charts(t.patients, t.gender_codes, t.patient_mrns, t.encounters, t.departments, t.providers,
+                           t.encounter_diagnoses, t.diagnoses, as_of).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def deidentified_encounter_extract(spark, tables_dir, secret: str, store_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write the research extract; ``secret`` keys its pseudonyms and is stored nowhere."""
+    t = _t(spark, tables_dir)
+    path = f"{store_dir or work_dir(spark, 'exports', tables_dir, str(as_of))}/research_encounters"
+    exports.deidentified_encounters(t.encounters, t.patients, t.gender_codes, t.departments, t.encounter_diagnoses,
+                                    t.diagnoses, secret, as_of).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def encounter_state_as_of(spark, tables_dir, at=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return cur.encounter_state_as_of(t.encounters, t.encounter_updates, at)
