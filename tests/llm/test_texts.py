@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardlens.llm.mixing import mix_sources, take_mix
-from wardlens.llm.ngram_join import keep_one_per_class, near_duplicate_texts
+from wardlens.llm.ngram_join import drop_near_duplicates, near_duplicate_texts
 from wardlens.llm.packing import pack_documents, plan_patterns
 from wardlens.llm.quality import score_quality
 from wardlens.llm.token_counts import count_tokens
@@ -104,7 +105,7 @@ def test_near_duplicates_match_brute_force(spark):
     docs = spark.createDataFrame(rows, DOCS)
     classes = near_duplicate_texts(docs).checkpoint()
     assert {r.doc_id: r.n_links for r in classes.collect()} == brute_links(texts)
-    kept = {r.doc_id for r in keep_one_per_class(docs, classes).collect()}
+    kept = {r.doc_id for r in drop_near_duplicates(docs).collect()}
     assert kept == set(range(33))
 
 
@@ -117,6 +118,34 @@ def test_rows_that_repeat_an_id_are_texts_of_their_own(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_every_class_of_texts_keeps_one_row(spark):
+    first, second = prose(60), prose(60)
+    # The second text stands under two ids, one of which a copy of the first text has, too; one row repeats whole.
+    rows = [(1, first), (3, second), (3, first), (4, second), (4, second), (None, second), (5, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("class_id", F.lit("x"))
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(["", "", first, second])
+    assert drop_near_duplicates(docs.where("doc_id < 0")).collect() == []
+
+
+def test_packing_keeps_large_ids_beside_null(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    docs = spark.createDataFrame([(i, "word " * 1500) for i in ids], "doc_id long, text string")
+    pieces = pack_documents(docs, VOCABULARY).collect()
+    assert Counter(p.doc_id for p in pieces) == Counter(ids * 2)
+    places = [(p.sequence_id, o) for p in pieces for o in range(p.offset, p.offset + p.length)]
+    assert len(places) == len(set(places))
+
+
+def test_characters_of_every_age_split_as_in_the_tokenizer(spark):
+    kinds = [*range(0x20, 0xD800, 7), *range(0xE000, 0x33500, 7)]
+    rows = [(c, f"a{chr(c)}b 1{chr(c)} {chr(c)}") for c in kinds]
+    got = {r.doc_id: r.n_tokens for r in count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), VOCABULARY).collect()}
+    encoded = Tokenizer.from_file(VOCABULARY).encode_batch([t for _, t in rows], add_special_tokens=False)
+    assert got == {c: len(e.ids) for c, e in zip(kinds, encoded)}
+
+
 def test_mix_meets_targets(spark, docs):
     rows = mix_sources(docs).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix_sources(docs).collect()))

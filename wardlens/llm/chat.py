@@ -39,6 +39,23 @@ def is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
+def joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts as one, so that no control string hides in the cut between two of them."""
+
+    def flushed(acc: Column) -> Column:
+        text = F.struct(F.lit("text").alias("kind"), acc["text"].alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(0).cast("long").alias("units"))
+        return F.when(acc["text"].isNull(), acc["parts"]).otherwise(F.concat(acc["parts"], F.array(text)))
+
+    def add(acc: Column, part: Column) -> Column:
+        longer = F.concat(F.coalesce(acc["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        return F.when(is_text(part), F.struct(acc["parts"].alias("parts"), longer.alias("text"))).otherwise(
+            F.struct(F.concat(flushed(acc), F.array(part)).alias("parts"), F.lit(None).cast("string").alias("text"))
+        )
+
+    start = F.struct(F.array().cast(PARTS_TYPE).alias("parts"), F.lit(None).cast("string").alias("text"))
+    return F.aggregate(F.coalesce(parts, F.array().cast(PARTS_TYPE)), start, add, flushed)
+
+
 def written_part(part: Column) -> Column:
     """A part as it appears in the output: escaped text or a placeholder."""
     placeholder = F.concat(F.lit("<|"), escape(part["kind"]), F.lit("|>"))
@@ -55,7 +72,7 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
 
     Returns ``conv_id, formatted, loss_spans, attachments, attachment_tokens``.
     ``loss_spans`` lists start and length, in code points, of every text that the
-    ``learn_role`` says; ``attachments`` lists kind, reference and expanded tokens
+    ``learn_role`` says between attachments; ``attachments`` lists kind, reference and expanded tokens
     in order of their placeholders.
 
     Turns follow ``turn`` with NULL first; rows with equal numbers follow role and
@@ -65,7 +82,7 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     columns are ignored; an empty table gives no rows.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "parts")
-    pieces = F.transform(F.coalesce("parts", F.array().cast(PARTS_TYPE)), lambda p: F.struct(
+    pieces = F.transform(joined_texts(F.col("parts")), lambda p: F.struct(
         written_part(p).alias("s"), is_text(p).alias("is_text"),
         p["kind"].alias("kind"), p["ref"].alias("ref"), part_tokens(p).alias("tokens"),
     ))

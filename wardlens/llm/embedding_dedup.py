@@ -9,6 +9,7 @@ share a bucket in any table are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, erf, exp, log, log1p, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +19,38 @@ from pyspark.sql import functions as F
 from wardlens.llm.blocks import bucket_blocks, count_links, link_classes
 from wardlens.sources.workdir import Scratch
 
-# At a cosine of 0.93 two vectors share a projection's step with probability 0.85, so one of
-# the tables with probability 0.9999; unrelated vectors share a table about once in 3,000.
-TABLES, PROJECTIONS, STEP = 32, 8, 2.0
+STEP = 2.0
+# Vectors that an unrelated vector may expect to meet in one hash table, and the share of links at the least cosine that may be missed.
+MOST_MET, MOST_MISSED = 4, 1e-3
 BLOCK_ROWS = 2048
 
 
-def bucket_codes(unit: np.ndarray, seed: int = 0) -> np.ndarray:
+def same_step(cosine: float) -> float:
+    """Probability that one random projection puts two unit vectors of this cosine into the same step."""
+    distance = max(sqrt(2 - 2 * cosine), 1e-9)
+    ratio = STEP / distance
+    return erf(ratio / sqrt(2)) - sqrt(2 / pi) / ratio * (1 - exp(-(ratio**2) / 2))
+
+
+def table_sizes(n: int, min_cosine: float) -> tuple[int, int]:
+    """Projections per hash table, and tables, for ``n`` vectors.
+
+    More vectors get more projections, so that a vector meets as few unrelated ones as
+    before, and more tables, so that as few links as before are missed.
+    """
+    projections = max(1, ceil(log(max(n, 1) / MOST_MET) / -log(same_step(0.0))))
+    tables = ceil(log(MOST_MISSED) / log1p(-min(same_step(min_cosine) ** projections, 1 - 1e-12)))
+    return projections, max(1, tables)
+
+
+def bucket_codes(unit: np.ndarray, projections: int, tables: int, seed: int = 0) -> np.ndarray:
     """One bucket code per row and hash table."""
     rng = np.random.default_rng(seed)
-    directions = rng.standard_normal((unit.shape[1], TABLES * PROJECTIONS))
-    shifts = rng.uniform(0, STEP, TABLES * PROJECTIONS)
+    directions = rng.standard_normal((unit.shape[1], tables * projections))
+    shifts = rng.uniform(0, STEP, tables * projections)
     steps = np.floor((unit @ directions + shifts) / STEP).astype(np.int64).astype(np.uint64)
-    factors = rng.integers(1, 1 << 63, (TABLES, PROJECTIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    return (steps.reshape(-1, TABLES, PROJECTIONS) * factors).sum(axis=2, dtype=np.uint64).astype(np.int64)
+    factors = rng.integers(1, 1 << 63, (tables, projections), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return (steps.reshape(-1, tables, projections) * factors).sum(axis=2, dtype=np.uint64).astype(np.int64)
 
 
 def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -71,12 +90,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
         .withColumn("id", F.monotonically_increasing_id())
     )
 
+    projections, tables = table_sizes(reps.count(), min_cosine)
+
     def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length in np.unique(lengths := batch.column("embedding").value_lengths().to_numpy()):
                 part = batch.filter(pa.array(lengths == length))
-                codes = bucket_codes(unit_rows(part.column("embedding")))
-                lists = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, TABLES, dtype=np.int32), codes.ravel())
+                codes = bucket_codes(unit_rows(part.column("embedding")), projections, tables)
+                lists = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), codes.ravel())
                 yield pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "hashes"])
 
     hashed = reps.select("id", "embedding").mapInArrow(with_codes, "id long, hashes array<long>")

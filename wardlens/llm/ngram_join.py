@@ -59,9 +59,9 @@ def normal_words(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def text_key(words: str) -> int:
-    """64-bit digest that stands for a text: equal texts share it."""
-    return int.from_bytes(hashlib.blake2b(words.encode(), digest_size=8).digest(), "little", signed=True)
+def text_key(words: str) -> bytes:
+    """128-bit digest that stands for a text: equal texts share it, and different ones practically never do."""
+    return hashlib.blake2b(words.encode(), digest_size=16).digest()
 
 
 def ngram_hashes(words: str, n: int) -> np.ndarray:
@@ -184,16 +184,16 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
                 same.append(text_key(words) if words else None)
                 sizes.append(len(ngrams))
                 codes.append(band_codes(minhash_values(ngrams)) if words else None)
-            columns = [batch.column(0), pa.array(same, pa.int64()), pa.array(sizes, pa.int64()), pa.array(codes, pa.list_(pa.int64()))]
+            columns = [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()), pa.array(codes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "same", "size", "codes"])
 
     texts = docs.select("doc_id", "text")
-    sketches = scratch.store(texts.mapInArrow(sketch, "id long, same long, size long, codes array<long>"))
+    sketches = scratch.store(texts.mapInArrow(sketch, "id long, same binary, size long, codes array<long>"))
     worded = sketches.where(F.col("same").isNotNull() & F.col("id").isNotNull())
     reps = scratch.store(
         worded.groupBy("same").agg(
             F.min("id").alias("first_id"), F.count(F.lit(1)).alias("weight"), F.first("size").alias("size"), F.first("codes").alias("codes")
-        ).withColumnRenamed("same", "id")
+        ).withColumn("id", F.monotonically_increasing_id())
     )
     groups = scratch.store(bucket_blocks(reps.select("id", "size", "codes"), scratch, BLOCK_ROWS, BLOCK_NGRAMS))
 
@@ -203,12 +203,13 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
             sets = [ngram_hashes(w, n) for w in words]
             values = [minhash_values(s).tobytes() for s in sets]
             blobs = [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(values, pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(map(text_key, words), pa.int64()), *blobs], ["id", "ngrams", "values"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(text_key, words), pa.binary()), *blobs], ["same", "ngrams", "values"])
 
     candidates = reps.join(groups.select("id").distinct(), "id", "left_semi").select(F.col("first_id").alias("doc_id"))
     payload = texts.join(scratch.store(candidates.distinct()), "doc_id", "left_semi")
     # Rows that repeat both id and text give the same payload.
-    payload = payload.mapInArrow(unfold, "id long, ngrams binary, values binary").dropDuplicates(["id"])
+    payload = payload.mapInArrow(unfold, "same binary, ngrams binary, values binary").dropDuplicates(["same"])
+    payload = payload.join(reps.select("id", "same"), "same").drop("same")
 
     def unpack(group: pa.Table) -> dict:
         ngrams = np.empty(len(group), dtype=object)
@@ -221,7 +222,7 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
         unpack,
         lambda a, b, undecided: similar_texts(a, b, undecided, threshold),
     )
-    members = worded.select("id", F.col("same").alias("rep"))
+    members = worded.select("id", "same").join(reps.select("same", F.col("id").alias("rep")), "same").select("id", "rep")
     wordless = sketches.where(F.col("same").isNull() | F.col("id").isNull())
     result = (
         link_classes(members, reps, found, scratch)
@@ -233,9 +234,14 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
     return result
 
 
-def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose class has a smaller ``doc_id``.
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
+    """The rows of ``docs`` (``doc_id, text``) with one row of each class of near duplicates, the first as stored.
 
-    Rows that repeat a ``doc_id`` stay or go together.
+    Rows count each, also where they repeat a ``doc_id`` or have none. NULL texts and texts without words all
+    stay. A numbered copy of ``docs``, which the result reads, remains in the checkpoint folder.
     """
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    scratch = Scratch(docs.sparkSession)
+    numbered = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_duplicate_texts(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold, n)
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_row"))
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)

@@ -28,7 +28,7 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # A very common length is numbered in this many independent parts.
 RANK_PARTS = 64
 # Share of a length's pieces that one step of the linear program may cover, and how fast weights fall.
-STEP_SHARE = 1.0
+STEP_SHARE = 0.3
 WEIGHT_DECAY = 0.3
 # Long pieces are worth this much more than their share of a sequence, as they are harder to place.
 LONG_BONUS = 0.02
@@ -150,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
     scratch = Scratch(docs.sparkSession)
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).alias("_part")
     pieces = scratch.store(document_pieces(docs, tokenizer_path, max_tokens, end_id).select("*", part))
-    parts = pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")).toPandas()
+    parts = pieces.where(F.col("length") < max_tokens).groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")).toPandas()
     parts = parts.sort_values(["length", "_part"], ignore_index=True)
     before = np.zeros((max_tokens + 1, RANK_PARTS), dtype="int64")
     before[parts["length"], parts["_part"]] = parts.groupby("length")["_n"].cumsum() - parts["_n"]
@@ -158,18 +158,27 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
     span = 1 << 44  # more than there are pieces of one length
     slot_keys = (slots["length"] * span + slots["first"]).to_numpy()
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            rank = before[rows["length"], rows.pop("_part")] + rows.pop("_rank").to_numpy()
-            slot = slots.iloc[np.searchsorted(slot_keys, rows["length"].to_numpy() * span + rank, side="right") - 1]
-            rows["sequence_id"] = slot["sequence"].to_numpy() + rank - slot["first"].to_numpy()
-            rows["offset"] = slot["offset"].to_numpy()
-            yield rows
-
-    rank = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece")) - 1
+            length, part, rank = (rows.column(c).to_numpy() for c in ("length", "_part", "_rank"))
+            rank = before[length, part] + rank
+            slot = slots.iloc[np.searchsorted(slot_keys, length * span + rank, side="right") - 1]
+            sequence = slot["sequence"].to_numpy() + rank - slot["first"].to_numpy()
+            # The pieces' own columns pass through as they are, NULL ids beside large ones too.
+            columns = [*rows.columns[:5], pa.array(sequence), pa.array(slot["offset"].to_numpy())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = [*pieces.columns[:5], "sequence_id", "offset"]
+    # A full piece is a sequence of its own and needs no place in a plan.
+    full = pieces.where(F.col("length") == max_tokens).select(
+        *pieces.columns[:5], (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    rank = (F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece")) - 1).cast("long")
     placed = (
-        pieces.withColumn("_rank", rank)
-        .mapInPandas(place, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+        pieces.where(F.col("length") < max_tokens)
+        .withColumn("_rank", rank)
+        .mapInArrow(place, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+        .union(full)
         .checkpoint()
     )
     scratch.remove()

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.tokens import SPLIT_PATTERN, load_vocabulary
+from wardlens.llm.tokens import load_vocabulary, word_splitter
 
 # Words remembered from earlier batches; the memory starts anew beyond this number.
 REMEMBERED_WORDS = 1_000_000
@@ -108,7 +108,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger, known = WordMerger(tokenizer_path), {}
-        words_of = regex.compile(SPLIT_PATTERN).findall
+        words_of = word_splitter(tokenizer_path)
         special = regex.compile("|".join(map(regex.escape, load_vocabulary(tokenizer_path).added)) or r"(?!)")
         for batch in batches:
             if len(known) > REMEMBERED_WORDS:

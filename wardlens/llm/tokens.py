@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -19,6 +22,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONG_BLANK = re.compile(r"\s{10000}")
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> re.Pattern:
+    """Matches characters that Unicode 3.2 lacks, on whose kind two libraries may therefore disagree."""
+    category, ranges, start = unicodedata.ucd_3_2_0.category, [], None
+    for code in range(sys.maxunicode + 2):
+        lacking = code <= sys.maxunicode and category(chr(code)) == "Cn"
+        if lacking and start is None:
+            start = code
+        if not lacking and start is not None:
+            ranges.append(f"\\U{start:08x}-\\U{code - 1:08x}")
+            start = None
+    return re.compile(f"[{''.join(ranges)}]")
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file.
 
@@ -54,20 +71,34 @@ def load_vocabulary(path: str) -> Vocabulary:
     )
 
 
+@lru_cache(maxsize=2)
+def word_splitter(path: str) -> Callable[[str], list[str]]:
+    """A function cutting a text without special strings into words exactly as the tokenizers library does."""
+    words_of, newer = regex.compile(SPLIT_PATTERN).findall, newer_characters()
+    own, symbols = Tokenizer.from_file(path).pre_tokenizer, byte_symbols()
+
+    def split(text: str) -> list[str]:
+        if newer.search(text):
+            return [bytes(symbols[c] for c in word).decode() for word, _ in own.pre_tokenize_str(text)]
+        return words_of(text)
+
+    return split
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function giving a text's ids exactly as the tokenizers library does.
 
     Ordinary texts take the faster encoder over the same vocabulary. Texts that
-    contain one of the file's special strings, which have ids of their own, or
-    very long white space go to the tokenizers library itself.
+    contain one of the file's special strings, which have ids of their own, very
+    long white space or newer characters go to the tokenizers library itself.
     """
     vocabulary = load_vocabulary(path)
     fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
-    full = Tokenizer.from_file(path)
+    full, newer = Tokenizer.from_file(path), newer_characters()
 
     def encode(text: str) -> np.ndarray:
-        if any(s in text for s in vocabulary.added) or LONG_BLANK.search(text):
+        if any(s in text for s in vocabulary.added) or LONG_BLANK.search(text) or newer.search(text):
             return np.array(full.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return fast.encode_to_numpy(text, disallowed_special=())
 

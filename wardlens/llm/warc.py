@@ -14,17 +14,25 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.sources.workdir import Scratch
+
 CRLF = "\r\n"
 END_OF_RECORD = CRLF * 2
 RECORD_ID = re.compile(r"<urn:page:(-?\d+|null)>")
 READ_BYTES = 1 << 20
 INDEX_SCHEMA = "archive string, offset long, length long"
+RECORD_SCHEMA = pa.schema([
+    ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+    ("record_type", pa.string()), ("refers_to", pa.int64()),
+])
 HEX_DIGITS_32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -164,13 +172,13 @@ def read_records(index: DataFrame) -> DataFrame:
         number = RECORD_ID.fullmatch(urn)[1] if urn else "null"
         return None if number == "null" else int(number)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for archive, members in batch.groupby("archive", sort=False):
+            for archive, members in groupby(zip(*(column.to_pylist() for column in batch.columns)), key=lambda m: m[0]):
                 store, path = open_store(archive)
                 with store.open_input_file(path) as f:
-                    for offset, length in zip(members["offset"], members["length"]):
+                    for _, offset, length in members:
                         f.seek(offset)
                         head, block = zlib.decompress(f.read(length), wbits=31)[:-4].split(b"\r\n\r\n", 1)
                         http, payload = block.split(b"\r\n\r\n", 1)
@@ -182,10 +190,11 @@ def read_records(index: DataFrame) -> DataFrame:
                             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                         refers_to = page_of(fields.get("warc-refers-to"))
                         rows.append((page_of(fields["warc-record-id"]), size, digest, kind, refers_to))
-            frame = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+            # Whole numbers stay whole beside NULL, whatever their size.
+            columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, RECORD_SCHEMA.types)]
+            yield pa.RecordBatch.from_arrays(columns, schema=RECORD_SCHEMA)
 
-    return index.mapInPandas(
+    return index.select("archive", "offset", "length").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 
@@ -198,6 +207,9 @@ def archive_pages(pages: DataFrame, folder: str, min_payload_bytes: int = 0) ->
     ``page_id`` comes back as NULL. Other columns are ignored; an empty table gives
     no records. Returns the rows of ``read_records``.
     """
-    streams = f"{folder}/streams"
+    scratch = Scratch(pages.sparkSession)
+    streams = scratch.path()
     warc_records(pages, min_payload_bytes).write.text(streams, compression="gzip", lineSep=END_OF_RECORD)
-    return read_records(normalise_archives(pages.sparkSession, streams, f"{folder}/archives"))
+    index = normalise_archives(pages.sparkSession, streams, f"{folder}/archives")
+    scratch.remove()
+    return read_records(index)
