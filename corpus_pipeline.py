@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.llm import ngram_join
 from wardlens.llm.mixing import mix_sources, take_mix
-from wardlens.llm.ngram_join import keep_one_per_class, near_duplicate_texts
 from wardlens.llm.packing import pack_documents
 from wardlens.llm.quality import quality_scorer
 from wardlens.llm.queries import corpus_table, tokenizer_path
@@ -33,8 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id."""
-    return keep_one_per_class(docs, near_duplicate_texts(docs))
+    """One document of each class of near duplicates."""
+    return ngram_join.drop_near_duplicates(docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
