@@ -36,7 +36,7 @@ def test_near_duplicate_vectors_match_brute_force(spark):
 
 
 def test_hash_tables_find_links_and_leave_out_unrelated_vectors():
-    rng, n = np.random.default_rng(4), 20_000
+    rng, n = np.random.default_rng(4), 5_000_000
     sizes = table_sizes(n, 0.93)
     a, noise = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 2000, 64)))
     noise -= (noise * a).sum(axis=1, keepdims=True) * a

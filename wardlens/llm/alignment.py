@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlens.llm.tokens import LONG_BLANK, SPLIT_PATTERN, load_vocabulary, newer_characters
+from wardlens.llm.tokens import SPLIT_PATTERN, exceeds_fast_encoder, load_vocabulary
 from wardlens.sources.workdir import Scratch
 
 # Bytes of text that are aligned at a time, small enough for a processor's cache, and that share one table of pair counts.
@@ -61,10 +61,8 @@ class ByteLevelSide(Side):
         self.full.encode_special_tokens = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        newer = newer_characters()
-        # Very long white space exceeds the fast encoder's limit; newer characters it may split in another way.
         return [
-            np.array(self.full.encode(" " + t, add_special_tokens=False).ids, dtype=np.int64) if LONG_BLANK.search(t) or newer.search(t)
+            np.array(self.full.encode(" " + t, add_special_tokens=False).ids, dtype=np.int64) if exceeds_fast_encoder(t)
             else self.fast.encode_to_numpy(" " + t, disallowed_special=()).astype(np.int64)
             for t in texts
         ]

@@ -20,8 +20,8 @@ from wardlens.llm.blocks import bucket_blocks, count_links, link_classes
 from wardlens.sources.workdir import Scratch
 
 STEP = 2.0
-# Vectors that an unrelated vector may expect to meet in one hash table, and the share of links at the least cosine that may be missed.
-MOST_MET, MOST_MISSED = 4, 1e-3
+# Unrelated vectors that a vector may expect to meet in one hash table (fewer make too many small groups), and the share of links at the least cosine that may be missed.
+MOST_MET, MOST_MISSED = 400, 1e-3
 BLOCK_ROWS = 2048
 
 

@@ -28,7 +28,7 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # A very common length is numbered in this many independent parts.
 RANK_PARTS = 64
 # Share of a length's pieces that one step of the linear program may cover, and how fast weights fall.
-STEP_SHARE = 0.3
+STEP_SHARE = 1.0
 WEIGHT_DECAY = 0.3
 # Long pieces are worth this much more than their share of a sequence, as they are harder to place.
 LONG_BONUS = 0.02

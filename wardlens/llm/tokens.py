@@ -19,7 +19,10 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The split of longer runs of white space exceeds the fast encoder's backtracking limit.
-LONG_BLANK = re.compile(r"\s{10000}")
+LONGEST_BLANK = 10_000
+LONG_BLANK = re.compile(rf"\s{{{LONGEST_BLANK}}}")
+# Characters after the Latin ones; Unicode has had all before them since version 3.2.
+BEYOND_LATIN = re.compile("[^\x00-\u021f]")
 
 
 @lru_cache(maxsize=1)
@@ -36,6 +39,15 @@ def newer_characters() -> re.Pattern:
     return re.compile(f"[{''.join(ranges)}]")
 
 
+def has_newer_characters(text: str) -> bool:
+    return BEYOND_LATIN.search(text) is not None and newer_characters().search(text) is not None
+
+
+def exceeds_fast_encoder(text: str) -> bool:
+    """Whether only the tokenizers library itself is sure to split ``text`` in its own way."""
+    return len(text) >= LONGEST_BLANK and LONG_BLANK.search(text) is not None or has_newer_characters(text)
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file.
 
@@ -74,11 +86,11 @@ def load_vocabulary(path: str) -> Vocabulary:
 @lru_cache(maxsize=2)
 def word_splitter(path: str) -> Callable[[str], list[str]]:
     """A function cutting a text without special strings into words exactly as the tokenizers library does."""
-    words_of, newer = regex.compile(SPLIT_PATTERN).findall, newer_characters()
+    words_of = regex.compile(SPLIT_PATTERN).findall
     own, symbols = Tokenizer.from_file(path).pre_tokenizer, byte_symbols()
 
     def split(text: str) -> list[str]:
-        if newer.search(text):
+        if has_newer_characters(text):
             return [bytes(symbols[c] for c in word).decode() for word, _ in own.pre_tokenize_str(text)]
         return words_of(text)
 
@@ -95,10 +107,10 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
     """
     vocabulary = load_vocabulary(path)
     fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
-    full, newer = Tokenizer.from_file(path), newer_characters()
+    full = Tokenizer.from_file(path)
 
     def encode(text: str) -> np.ndarray:
-        if any(s in text for s in vocabulary.added) or LONG_BLANK.search(text) or newer.search(text):
+        if any(s in text for s in vocabulary.added) or exceeds_fast_encoder(text):
             return np.array(full.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return fast.encode_to_numpy(text, disallowed_special=())
 
