@@ -31,7 +31,7 @@ def patient_charts(patients: DataFrame, gender_codes: DataFrame, patient_mrns: D
     recorded = encounter_diagnoses.select("encounter_id", "diagnosis_id").distinct()
     recorded = recorded.join(diagnoses.select("diagnosis_id", "code", "title"), "diagnosis_id", "left")
     per_encounter = recorded.groupBy("encounter_id").agg(
-        F.array_sort(F.collect_list(F.struct("diagnosis_id", "code", "title"))).alias("diagnoses")
+        F.sort_array(F.collect_list(F.struct("diagnosis_id", "code", "title"))).alias("diagnoses")
     )
     visits = (
         encounters.where(valid_encounter(as_of))
@@ -41,11 +41,11 @@ def patient_charts(patients: DataFrame, gender_codes: DataFrame, patient_mrns: D
         .withColumn("diagnoses", _listed("diagnoses", per_encounter.schema["diagnoses"].dataType.simpleString()))
     )
     visit = ["encounter_id", "start_dts", "end_dts", "department_nm", "provider_nm", "diagnoses"]
-    in_order = F.array_sort(F.collect_list(F.struct(F.col("start_dts").alias("_at"), *visit)))
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("start_dts").alias("_at"), *visit)))
     per_patient = visits.groupBy("patient_id").agg(
         F.transform(in_order, lambda v: F.struct(*[v[c].alias(c) for c in visit])).alias("visits")
     )
-    numbers = patient_mrns.groupBy("patient_id").agg(F.array_sort(F.collect_list("patient_mrn_id")).alias("mrns"))
+    numbers = patient_mrns.groupBy("patient_id").agg(F.sort_array(F.collect_list("patient_mrn_id")).alias("mrns"))
     codes = gender_codes.select(F.col("gender_code_id").alias("gender_cd"), "gender_title")
     return (
         patients.join(codes, "gender_cd", "left")
@@ -90,7 +90,7 @@ def deidentified_encounters(encounters: DataFrame, patients: DataFrame, gender_c
     known = encounter_diagnoses.select("encounter_id", "diagnosis_id").distinct().join(
         diagnoses.select("diagnosis_id", "code"), "diagnosis_id"
     )
-    in_order = F.array_sort(F.collect_list(F.struct("diagnosis_id", "code")))
+    in_order = F.sort_array(F.collect_list(F.struct("diagnosis_id", "code")))
     recorded = known.groupBy("encounter_id").agg(F.transform(in_order, lambda d: d["code"]).alias("diagnosis_codes"))
     return (
         valid.join(first.join(people, "patient_id", "left"), "patient_id")
