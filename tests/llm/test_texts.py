@@ -17,7 +17,9 @@ from wardlens.llm.ngram_join import drop_near_duplicates, near_duplicate_texts
 from wardlens.llm.packing import pack_documents, plan_patterns
 from wardlens.llm.quality import score_quality
 from wardlens.llm.token_counts import count_tokens
-from wardlens.llm.toxicity import ClauseMatcher, score_toxicity
+from wardlens.llm.toxicity import (
+    ALPHABET, MARK_BITS, MARKS, PARTS, SentenceReader, fit_weights, score_toxicity, sentence_grammar, worst_reading,
+)
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCS = "doc_id long, text string, source string, size long, length long"
@@ -190,13 +192,56 @@ def test_toxicity_on_held_out_documents(labelled):
     assert rows and all(r.predicted == int(r.doc_id % 5 == 0) for r in rows)
 
 
-def test_clauses_decide_how_an_insult_counts():
-    # Made-up clauses around one insult: plain, aimed, denied, reported; and a threat.
-    matcher = ClauseMatcher({"moron"})
-    outcome = lambda text: matcher.outcomes(text).index(1)
-    clauses = ["the moron left", "you moron", "he said that this moron left", "not a moron", "i will kill you"]
-    assert [outcome(c) for c in clauses] == [0, 1, 3, 2, 4]
-    assert matcher.outcomes("oxymoron. kill the process") == [0] * 5
+@pytest.mark.parametrize("sentence, marks", [
+    # Made-up sentences around one insult or threat.
+    ("the moron left", {"insult"}),
+    ("you moron", {"aimed"}),
+    ("what a moron you are", {"aimed"}),
+    ("not a moron", {"denied"}),
+    ("no, you moron", {"aimed"}),
+    ("he said that this moron left", {"quoted"}),
+    ("he said: you moron", {"quoted"}),
+    ('"you moron", he said', {"quoted"}),
+    ('"You moron!" he said', {"quoted"}),
+    ('"you moron" is what i think', {"aimed"}),
+    ("i will kill you", {"threat"}),
+    ("he is killing them", {"threat"}),
+    ("i will not hurt you", set()),
+    ("kill the process", set()),
+    ("an oxymoron", set()),
+    ("you are a killer", set()),
+])
+def test_grammar_decides_how_an_insult_counts(sentence, marks):
+    found = SentenceReader({"moron"}).readings(f"All is well. {sentence}. Good day.")
+    assert found == ([sum(1 << MARKS.index(m) for m in marks)] if marks else [])
+
+
+def test_composed_grammar_equals_its_parts_in_turn():
+    table = sentence_grammar()
+    for _ in range(300):
+        symbols = [*rnd.choices(ALPHABET[:-1], k=rnd.randrange(12)), "end"]
+        expected = symbols
+        for part in PARTS:
+            state, written = part.start, []
+            for symbol in expected:
+                state, out = part.step(state, symbol)
+                written += out
+            expected = written
+        state = found = 0
+        for symbol in symbols:
+            state, marks = table[state][symbol]
+            found |= marks
+        assert state == 0
+        assert found == sum(1 << MARKS.index(m) for m in set(expected))
+
+
+def test_weights_come_from_the_worst_sentence():
+    # Made-up readings: an aimed insult makes a document toxic, a quoted one does not.
+    aimed, quoted = 1 << MARKS.index("aimed"), 1 << MARKS.index("quoted")
+    documents = [[], [quoted], [quoted, aimed], [aimed]] * 50
+    weights = fit_weights(documents, np.array([0.0, 0.0, 1.0, 1.0] * 50))
+    scores = [weights[0] + MARK_BITS[worst_reading(d, weights)] @ weights[1:] for d in documents[:4]]
+    assert max(scores[:2]) < -1 and min(scores[2:]) > 1
 
 
 def test_scores_of_odd_texts_and_empty_tables(docs, labelled):
