@@ -94,6 +94,9 @@ CASES = {
     "provider_readmission_rates": "provider_readmission_rates",
     "encounter_version_changes": "encounter_version_changes",
     "care_episodes": "care_episodes",
+    "admission_restatements": "admission_restatements",
+    "diagnosis_outbreak_alerts": "diagnosis_outbreak_alerts",
+    "second_diagnosis_survival": "second_diagnosis_survival",
 }
 
 # Jobs that write tables: they get a fresh store folder.

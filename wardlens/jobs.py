@@ -22,7 +22,7 @@ from wardlens.plans import episodes, exports, history, masters
 from wardlens.plans import patients as pt
 from wardlens.plans import providers as pv
 from wardlens.plans import quality as qa
-from wardlens.plans import reporting, suite
+from wardlens.plans import reporting, suite, surveillance
 from wardlens.sources.schemas import TABLE_SCHEMAS
 from wardlens.sources.tables import ClinicalTables, table_path
 from wardlens.sources.cut_off import fixed_cut_off
@@ -382,6 +382,23 @@ def care_episodes(spark, tables_dir, as_of=None) -> DataFrame:
     return episodes.care_episodes(_t(spark, tables_dir).encounters, as_of)
 
 
+def admission_restatements(spark, tables_dir, as_of=None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return surveillance.admission_restatements(t.encounters, t.encounter_updates, as_of)
+
+
+def diagnosis_outbreak_alerts(spark, tables_dir, min_cases: int = 3, as_of=None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return surveillance.diagnosis_outbreak_alerts(t.encounters, t.encounter_diagnoses, t.diagnoses, min_cases, as_of)
+
+
+def second_diagnosis_survival(spark, tables_dir, first: str = "Hypertension", second: str = "Chest pain",
+                              as_of=None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return surveillance.second_diagnosis_survival(
+        t.encounters, t.encounter_diagnoses, t.diagnoses, first, second, as_of)
+
+
 def duplicate_patient_clusters(spark, tables_dir) -> DataFrame:
     return pt.duplicate_patient_clusters(_t(spark, tables_dir).patients)
 
