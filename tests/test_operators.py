@@ -138,6 +138,26 @@ def test_components_match_brute_force(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("min_shared", [2, 3])
+def test_components_by_shared_count_match_brute_force(spark, min_shared):
+    rnd = random.Random(min_shared)
+    # Right node 0 is shared by every left node that has others, 1 by half of them.
+    edges = [(a, b) for a in range(40) for b in [0, *([1] if a % 2 else []), *rnd.sample(range(2, 60), 6)]] + [(99, 0), (98, None)]
+    of = {a: {b for x, b in edges if x == a and b is not None} for a, _ in edges}
+    component = {a: a for a in of if of[a]}
+    changed = True
+    while changed:
+        changed = False
+        for a in component:
+            for b in component:
+                if len(of[a] & of[b]) >= min_shared and component[a] < component[b]:
+                    component[b], changed = component[a], True
+    got = bipartite_components(spark.createDataFrame(edges * 2, "a long, b long"), "a", "b", min_shared).collect()
+    sizes = list(component.values())
+    assert sorted(map(tuple, got)) == sorted((a, c, sizes.count(c)) for a, c in component.items())
+    assert 1 < len(set(sizes)) < len(sizes)
+
+
 def test_components_of_a_long_chain(spark):
     # Providers 1..200 linked in a line through made-up patients: the longest path is long.
     edges = [(i, 1000 + i) for i in range(1, 201)] + [(i + 1, 1000 + i) for i in range(1, 200)]

@@ -94,6 +94,7 @@ CASES = {
     "provider_readmission_rates": "provider_readmission_rates",
     "encounter_version_changes": "encounter_version_changes",
     "care_episodes": "care_episodes",
+    "care_pathways": "care_pathways",
     "admission_restatements": "admission_restatements",
     "diagnosis_outbreak_alerts": "diagnosis_outbreak_alerts",
     "second_diagnosis_survival": "second_diagnosis_survival",
@@ -111,6 +112,7 @@ WRITING = {
     "encounter_version_periods": "encounter_version_periods",
     "refresh_reporting_store": "provider_activity",
     "merge_duplicate_patients": "master_patients",
+    "matched_control_cohort": "matched_control_cohort",
     "deidentified_encounter_extract": "deidentified_encounters",
 }
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.graph import bipartite_components
 from wardlens.functions.validity import valid_encounter
+from wardlens.plans import cohorts
 from wardlens.plans import curation as cur
 from wardlens.plans import diagnoses as dx
 from wardlens.plans import encounters as enc
@@ -22,10 +23,11 @@ from wardlens.plans import episodes, exports, history, masters
 from wardlens.plans import patients as pt
 from wardlens.plans import providers as pv
 from wardlens.plans import quality as qa
-from wardlens.plans import reporting, suite, surveillance
+from wardlens.plans import reporting, suite, surveillance, withdrawals
 from wardlens.sources.schemas import TABLE_SCHEMAS
 from wardlens.sources.tables import ClinicalTables, table_path
 from wardlens.sources.cut_off import fixed_cut_off
+from wardlens.sources.store import TableStore
 from wardlens.sources.workdir import shared_folder
 from wardlens.streaming import feed
 
@@ -274,11 +276,9 @@ def approx_diagnosis_patient_counts(spark, tables_dir, as_of=None) -> DataFrame:
 
 
 def provider_share_components(spark, tables_dir, min_shared: int = 1, as_of=None) -> DataFrame:
-    """Care networks: providers linked through the patients they share, as connected components."""
-    if min_shared != 1:
-        raise ValueError("care networks are built for links of at least one shared patient")
+    """Care networks: providers linked by at least ``min_shared`` common patients, as connected components."""
     edges = _t(spark, tables_dir).encounters.where(valid_encounter(as_of)).select("provider_id", "patient_id")
-    return bipartite_components(edges, "provider_id", "patient_id")
+    return bipartite_components(edges, "provider_id", "patient_id", min_shared)
 
 
 def entered_by_vs_attending(spark, tables_dir) -> DataFrame:
@@ -382,6 +382,10 @@ def care_episodes(spark, tables_dir, as_of=None) -> DataFrame:
     return episodes.care_episodes(_t(spark, tables_dir).encounters, as_of)
 
 
+def care_pathways(spark, tables_dir, gap_days: int = 30, as_of=None) -> DataFrame:
+    return episodes.care_pathways(_t(spark, tables_dir).encounters, gap_days, as_of)
+
+
 def admission_restatements(spark, tables_dir, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return surveillance.admission_restatements(t.encounters, t.encounter_updates, as_of)
@@ -469,6 +473,24 @@ def merge_duplicate_patients(spark, tables_dir, store_dir: str | None = None) ->
     return masters.merge_duplicate_patients(spark, t.patients, t.patient_mrns, t.encounters, root)
 
 
+def withdraw_patients(spark, tables_dir, withdrawn: DataFrame, store_dir: str | None = None) -> DataFrame:
+    """Store the tables without the patients of ``withdrawn`` (``patient_id``); return what was removed."""
+    t = _t(spark, tables_dir)
+    store = TableStore(spark, store_dir or work_dir(spark, "consented", tables_dir))
+    names = withdrawals.PATIENT_TABLES + withdrawals.ENCOUNTER_TABLES
+    return withdrawals.withdraw_patients({name: t.table(name) for name in names}, withdrawn, store)
+
+
+def matched_control_cohort(spark, tables_dir, title: str = "Hypertension", store_dir: str | None = None,
+                           as_of=None) -> DataFrame:
+    """Write the patients with a diagnosis, each with a comparable patient without it."""
+    t = _t(spark, tables_dir)
+    path = f"{store_dir or work_dir(spark, 'cohorts', tables_dir, title, str(as_of))}/matched_controls"
+    cohorts.matched_control_cohort(t.patients, t.encounters, t.encounter_diagnoses, t.diagnoses, title, as_of) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def patient_chart_export(spark, tables_dir, store_dir: str | None = None, as_of=None) -> DataFrame:
     """Write every patient's chart as one nested record."""
     t = _t(spark, tables_dir)

@@ -14,7 +14,7 @@ node over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.sources.workdir import Scratch
@@ -79,17 +79,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str, min_shared: int = 1) -> DataFrame:
     """``(left, component_id, component_size)`` for every left node that has an edge.
 
-    Left nodes that share a right node are linked. Linking each of them to the
-    right node's smallest left node gives the same components as linking every
+    Left nodes that share at least ``min_shared`` right nodes are linked. For one, linking each
+    of them to the right node's smallest left node gives the same components as linking every
     pair, with one row per edge. ``component_id`` is the smallest left id
-    connected to the node through shared right nodes, itself included.
+    connected to the node through links, itself included.
     """
     e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
-    hubs = e.groupBy(right).agg(F.min(left).alias("_hub")).checkpoint()
-    components = connected_components(e.join(hubs, right).select(left, "_hub"))
+    if min_shared > 1:
+        links = overlap_links(e, left, right, min_shared)
+    else:
+        hubs = e.groupBy(right).agg(F.min(left).alias("_hub")).checkpoint()
+        links = e.join(hubs, right).select(left, "_hub")
+    components = connected_components(links)
     labels = (
         e.select(left)
         .distinct()
@@ -99,3 +103,40 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select(left, "component_id", "component_size")
+
+
+def overlap_links(edges: DataFrame, left: str, right: str, min_shared: int) -> DataFrame:
+    """``(a, b)``, ``a < b``, for every two left nodes with at least ``min_shared`` right nodes in common.
+
+    Each left node sets aside its ``min_shared - 1`` busiest right nodes. Two left nodes that
+    share ``min_shared`` still meet in another one, so the busiest right nodes form no pairs.
+    Pairs that share enough without the nodes set aside are done; for the others, those few nodes are
+    looked up among the partner's. The result is exact. ``edges`` are distinct and without NULL.
+    """
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
+    busy = e.join(e.groupBy("r").agg(F.count(F.lit(1)).alias("n")), "r")
+    # Spark keeps only the first rows of each group before it shuffles them.
+    place = F.row_number().over(Window.partitionBy("l").orderBy(F.desc("n"), "r"))
+    aside = busy.withColumn("place", place).where(F.col("place") < min_shared).select("l", "r").checkpoint()
+    rest = e.join(aside, ["l", "r"], "left_anti")
+    pairs = (
+        rest.select(F.col("l").alias("a"), "r")
+        .join(rest.select(F.col("l").alias("b"), "r"), "r")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    open_pairs = pairs.where(F.col("n") < min_shared)
+    # A node set aside by either end counts when the other end has it too.
+    looked_up = [
+        open_pairs.join(aside.withColumnRenamed("l", own), own).join(e.withColumnRenamed("l", other), [other, "r"])
+        .select("a", "b", "r")
+        for own, other in (("a", "b"), ("b", "a"))
+    ]
+    more = looked_up[0].union(looked_up[1]).distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
+    return (
+        pairs.join(more, ["a", "b"], "left")
+        .where(F.col("n") + F.coalesce("more", F.lit(0)) >= min_shared)
+        .select("a", "b")
+    )

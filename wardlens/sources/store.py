@@ -78,6 +78,21 @@ class TableStore:
         used = F.get(F.lit(list(table.places)), F.col("_bucket")) == F.col("_place")
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").where(used)
 
+    def erase_older(self, name: str) -> None:
+        """Overwrite the rows of ``name`` that the last commit replaced, which its buckets still keep in their other place.
+
+        Each place that is not in use then holds one row of NULLs, which no reader sees.
+        """
+        table = self.state()[1][name]
+        schema = T.StructType.fromJson(json.loads(table.columns))
+        unused = [(p, b) for b, used in enumerate(table.places) for p in (0, 1) if p != used]
+        blank = self.spark.createDataFrame(unused, "_place int, _bucket int").repartition("_bucket").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema], "_place", "_bucket"
+        )
+        blank.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_place", "_bucket").parquet(
+            f"{self.root}/{name}"
+        )
+
     def change(self) -> Change:
         return Change(self)
 
