@@ -151,8 +151,9 @@ def align(texts: list[str], a: Side, b: Side) -> dict[str, pa.Array]:
     met = [pc.is_valid(links[c]).to_numpy() for c in ("id_a", "id_b")]
     # A token covers all ends since the token before it; every text's last end closes both sides.
     id_a, id_b = (pc.fill_null_backward(links[c].combine_chunks()).to_numpy() for c in ("id_a", "id_b"))
-    # Groups come out in the order in which they are first met, so by document.
-    counted = pa.table({"doc": doc, "pair": id_a * PAIR + id_b}).group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")])
+    # Arrow returns groups in no certain order; the lists below need them by document.
+    found = pa.table({"doc": doc, "pair": id_a * PAIR + id_b})
+    counted = found.group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by("doc")
     lists = pa.array(offsets(np.bincount(counted["doc"].to_numpy(), minlength=n)), pa.int32())
     return {
         "n_a": pa.array(np.bincount(doc[met[0]], minlength=n)),
