@@ -11,6 +11,7 @@ import pytest
 from tests.test_reference_sql import CASES
 from tests.conftest import at_cut_off
 from wardlens import jobs
+from wardlens.plans.quality import column_null_profile
 
 
 def plan_of(df) -> str:
@@ -42,6 +43,18 @@ def test_counts_are_partial_before_the_shuffle(spark, folder):
     assert plan.count("HashAggregate") >= 2
 
 
+def test_null_profile_does_not_copy_rows_per_column(spark, folder):
+    assert "Expand" not in plan_of(jobs.column_null_profile(spark, folder))
+
+
+def test_null_profile_counts_repeated_rows_and_missing_values(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "A "), (None, ""), (None, None)], "id long, name string")
+    profile = {tuple(r) for r in column_null_profile(rows, "t").collect()}
+    assert profile == {("t", "id", 5, 2, 0.4, 2), ("t", "name", 5, 1, 0.2, 3)}
+    empty = {tuple(r) for r in column_null_profile(rows.where("id > 9"), "t").collect()}
+    assert empty == {("t", "id", 0, 0, 0.0, 0), ("t", "name", 0, 0, 0.0, 0)}
+
+
 @pytest.mark.parametrize("job", sorted(CASES))
 def test_no_python_and_no_products(spark, folder, job):
     plan = plan_of(at_cut_off(getattr(jobs, job))(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,27 +112,33 @@ def orphan_reference_check(tables: ClinicalTables) -> DataFrame:
 
 
 def column_null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column of ``df``: rows, NULLs, NULL share and exact distinct non-NULL values."""
-    cols = df.columns
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
-        *[F.countDistinct(F.col(c)).alias(f"_nd{i}") for i, c in enumerate(cols)],
-    )
-    rows = F.col("_rows")
-    entries = F.array(*[
-        F.struct(
+    """Per column of ``df``: rows, NULLs, NULL share and exact distinct non-NULL values.
+
+    Each column is counted by itself, value by value. Rows are first dealt out by all their
+    columns, so that a task holds the values of a small part of the table, however large its
+    files are, and a frequent value is spread over all tasks.
+    """
+    dealt = df.repartition(*df.columns)
+    rows, nulls = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("_rows", "_nulls"))
+    parts = [
+        dealt.groupBy(F.col(c).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(
+            F.sum("_n").alias("_rows"),
+            F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("_nulls"),
+            F.count("_value").alias("_distinct"),
+        )
+        .select(
             F.lit(table_name).alias("table_name"),
             F.lit(c).alias("column_name"),
-            rows.cast("long").alias("n_rows"),
-            (rows - F.col(f"_nn{i}")).cast("long").alias("n_null"),
-            F.when(rows > 0, (rows - F.col(f"_nn{i}")) / rows).otherwise(F.lit(0.0)).cast("double")
-            .alias("null_share"),
-            F.col(f"_nd{i}").cast("long").alias("n_distinct"),
+            rows.alias("n_rows"),
+            nulls.alias("n_null"),
+            F.when(rows > 0, nulls / rows).otherwise(F.lit(0.0)).alias("null_share"),
+            F.col("_distinct").alias("n_distinct"),
         )
-        for i, c in enumerate(cols)
-    ])
-    return stats.select(F.inline(entries))
+        for c in df.columns
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def clinical_null_profile(tables: ClinicalTables, names) -> DataFrame:
