@@ -143,6 +143,24 @@ def test_suite_resumes_and_keeps_done_results(spark, small, fresh):
     assert n == result["q16_encounter_durations"] == spark.read.parquet(f"{small}/encounters.parquet").count()
 
 
+def test_suite_counts_rows_while_writing(spark, small, fresh):
+    tables = ClinicalTables(spark, small)
+    unknown = tables.encounters.where("end_dts IS NULL").count()
+    spark.sparkContext.setJobGroup(fresh, "one analysis")
+    suite.run_analysis(spark, tables, fresh, "q15a_missing_discharge", AS_OF)
+    # One job writes the result and one its record; nothing is read back.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(fresh)) == 2
+    assert suite.completed(spark, fresh, AS_OF) == {"q15a_missing_discharge": unknown}
+
+
+def test_suite_counts_results_without_rows(spark, small, fresh):
+    tables = ClinicalTables(spark, small)
+    tables._cache["encounters"] = tables.encounters.where("encounter_id IS NULL")
+    for name in ("q04_provider_encounter_counts", "q15a_missing_discharge"):
+        suite.run_analysis(spark, tables, fresh, name, AS_OF)
+        assert suite.completed(spark, fresh, AS_OF)[name] == suite.read_result(spark, fresh, name).count() == 0
+
+
 def test_feed_schema_is_declared():
     assert [f.name for f in ENCOUNTER_UPDATES.fields][-1] == "updated_dts"
 

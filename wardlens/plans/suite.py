@@ -12,7 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.plans import diagnoses as dx
@@ -84,11 +84,11 @@ def is_done(spark: SparkSession, out_dir: str, name: str) -> bool:
 
 
 def run_analysis(spark: SparkSession, tables: ClinicalTables, out_dir: str, name: str, as_of: str) -> None:
-    """Write one analysis result, then its completion record with the written row count."""
-    result_path = f"{out_dir.rstrip('/')}/{name}"
-    ANALYSES[name](tables, as_of).write.mode("overwrite").parquet(result_path)
-    n_rows = spark.read.parquet(result_path).count()
-    spark.createDataFrame([(name, n_rows, as_of)], _DONE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+    """Write one analysis result, then its completion record with the row count taken while writing."""
+    written = Observation()
+    result = ANALYSES[name](tables, as_of).observe(written, F.count(F.lit(1)).alias("n_rows"))
+    result.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    spark.createDataFrame([(name, written.get["n_rows"], as_of)], _DONE_SCHEMA).coalesce(1).write.mode("overwrite").json(
         _done_path(out_dir, name)
     )
 
