@@ -161,6 +161,34 @@ def test_suite_counts_results_without_rows(spark, small, fresh):
         assert suite.completed(spark, fresh, AS_OF)[name] == suite.read_result(spark, fresh, name).count() == 0
 
 
+def test_suite_computes_shared_parts_once(spark, small):
+    tables = ClinicalTables(spark, small)
+
+    def plans():
+        return {name: suite.ANALYSES[name](tables, AS_OF)._jdf.queryExecution().executedPlan().toString()
+                for users in suite.SHARED for name in users}
+
+    with suite.shared_results(tables, AS_OF, list(suite.ANALYSES)):
+        assert all("InMemoryTableScan" in plan for plan in plans().values())
+    assert not any("InMemoryTableScan" in plan for plan in plans().values())
+    with suite.shared_results(tables, AS_OF, ["q08c_unused_diagnoses"]):
+        assert not any("InMemoryTableScan" in plan for plan in plans().values())
+
+
+def test_suite_results_equal_their_analyses_with_missing_and_repeated_ids(spark, small, fresh, monkeypatch):
+    # Made-up oddities: rows that come twice, and rows without their ids.
+    tables = ClinicalTables(spark, small)
+    for name, key in (("encounter_diagnoses", "diagnosis_id"), ("encounters", "patient_id"), ("diagnoses", "diagnosis_id")):
+        some = tables.table(name).where(F.col(key) % 7 == 1)
+        without = some.withColumn(key, F.lit(None).cast("long"))
+        tables._cache[name] = tables.table(name).unionByName(some).unionByName(without)
+    names = [name for users in suite.SHARED for name in users]
+    expected = {name: as_multiset(suite.ANALYSES[name](tables, AS_OF).collect()) for name in names}
+    monkeypatch.setattr(suite, "ANALYSES", {name: suite.ANALYSES[name] for name in names})
+    suite.clinical_report_suite(spark, tables, fresh, AS_OF)
+    assert {name: as_multiset(suite.read_result(spark, fresh, name).collect()) for name in names} == expected
+
+
 def test_feed_schema_is_declared():
     assert [f.name for f in ENCOUNTER_UPDATES.fields][-1] == "updated_dts"
 

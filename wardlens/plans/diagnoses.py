@@ -57,26 +57,26 @@ def diagnosis_counts_all(diagnoses: DataFrame, encounter_diagnoses: DataFrame) -
     return _with_counts(diagnoses, counts)
 
 
-def _valid_bridge_rows(encounter_diagnoses: DataFrame, encounters: DataFrame, as_of) -> DataFrame:
+def valid_bridge_counts(encounter_diagnoses: DataFrame, encounters: DataFrame, as_of=None) -> DataFrame:
+    """Bridge rows over valid encounters per diagnosis id that has any."""
     valid_ids = encounters.where(valid_encounter(as_of)).select("encounter_id")
-    return encounter_diagnoses.join(valid_ids, "encounter_id", "left_semi")
+    return (
+        encounter_diagnoses.join(valid_ids, "encounter_id", "left_semi")
+        .groupBy("diagnosis_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
 def diagnosis_counts_valid(diagnoses: DataFrame, encounter_diagnoses: DataFrame, encounters: DataFrame,
                            as_of=None) -> DataFrame:
     """Bridge rows per diagnosis over valid encounters only, unused diagnoses with 0."""
-    counts = (
-        _valid_bridge_rows(encounter_diagnoses, encounters, as_of)
-        .groupBy("diagnosis_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return _with_counts(diagnoses, counts)
+    return _with_counts(diagnoses, valid_bridge_counts(encounter_diagnoses, encounters, as_of))
 
 
 def unused_diagnoses(diagnoses: DataFrame, encounter_diagnoses: DataFrame, encounters: DataFrame,
                      as_of=None) -> DataFrame:
     """Diagnoses never recorded on a valid encounter."""
-    used = _valid_bridge_rows(encounter_diagnoses, encounters, as_of).select("diagnosis_id").distinct()
+    used = valid_bridge_counts(encounter_diagnoses, encounters, as_of).select("diagnosis_id")
     return diagnoses.join(used, "diagnosis_id", "left_anti").select("code", "title", F.lit(0).cast("long").alias("n_diagnosed"))
 
 

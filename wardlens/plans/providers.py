@@ -76,7 +76,7 @@ def encounters_by_title_grouped(encounters: DataFrame, providers: DataFrame, tit
     )
 
 
-def _patients_of(encounters: DataFrame, provider_id: int) -> DataFrame:
+def patients_of(encounters: DataFrame, provider_id: int = 1) -> DataFrame:
     """Distinct patients with any encounter of the provider, whatever its flags."""
     return encounters.where(F.col("provider_id") == provider_id).select("patient_id").distinct()
 
@@ -93,7 +93,7 @@ def shared_patients_valid(encounters: DataFrame, providers: DataFrame, provider_
             valid_encounter(as_of) & F.col("provider_id").isNotNull() & (F.col("provider_id") != provider_id)
         )
         .select("provider_id", "patient_id")
-        .join(_patients_of(encounters, provider_id), "patient_id", "left_semi")
+        .join(patients_of(encounters, provider_id), "patient_id", "left_semi")
         .distinct()
     )
     named = others.join(providers.select("provider_id", "provider_nm"), "provider_id", "left")
@@ -111,7 +111,7 @@ def shared_patients_undeleted(encounters: DataFrame, providers: DataFrame, provi
             not_deleted() & F.col("provider_id").isNotNull() & (F.col("provider_id") != provider_id)
         )
         .select("provider_id", "patient_id")
-        .join(_patients_of(encounters, provider_id), "patient_id", "left_semi")
+        .join(patients_of(encounters, provider_id), "patient_id", "left_semi")
         .distinct()
     )
     named = others.join(providers.select("provider_id", "provider_nm"), "provider_id")

@@ -4,12 +4,15 @@ A result counts as done only once its completion record is written, after
 its data is fully committed, so a partial result is never reported. A rerun
 skips done analyses without touching them and completes the rest. After a
 finished run, a later cut-off starts a new one, which replaces the results.
+
+Small intermediate results that two analyses need are computed once a run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,6 +60,13 @@ ANALYSES: dict[str, Analysis] = {
     "q19_shared_patients_undeleted": lambda t, a: pv.shared_patients_undeleted(t.encounters, t.providers),
 }
 
+# Small intermediate results, by the analyses that use them: counts per diagnosis, and one provider's patients.
+SHARED: dict[tuple[str, ...], Analysis] = {
+    ("q08b_diagnosis_counts_valid", "q08c_unused_diagnoses"): lambda t, a: dx.valid_bridge_counts(
+        t.encounter_diagnoses, t.encounters, a),
+    ("q12_shared_patients_valid", "q19_shared_patients_undeleted"): lambda t, a: pv.patients_of(t.encounters),
+}
+
 _RESULT_SCHEMA = "analysis string, n_rows long"
 _DONE_SCHEMA = f"{_RESULT_SCHEMA}, as_of string"
 
@@ -93,6 +103,22 @@ def run_analysis(spark: SparkSession, tables: ClinicalTables, out_dir: str, name
     )
 
 
+@contextmanager
+def shared_results(tables: ClinicalTables, as_of: str, pending: Sequence[str]) -> Iterator[None]:
+    """Keep each intermediate result whose analyses are all pending; Spark reads it wherever their plans contain it.
+
+    They are computed before the analyses are planned, so that joins are chosen by their real size.
+    """
+    kept = [part(tables, as_of).persist() for users, part in SHARED.items() if set(users) <= set(pending)]
+    try:
+        for part in kept:
+            part.count()
+        yield
+    finally:
+        for part in kept:
+            part.unpersist()
+
+
 def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir: str, as_of=None,
                           parallelism: int = 8) -> DataFrame:
     """Run every analysis not yet done into ``out_dir``; return (analysis, n_rows) for all of them.
@@ -103,7 +129,7 @@ def clinical_report_suite(spark: SparkSession, tables: ClinicalTables, out_dir:
     as_of = fixed_cut_off(spark, out_dir, as_of, lambda cut_off: len(completed(spark, out_dir, cut_off)) == len(ANALYSES))
     done = completed(spark, out_dir, as_of)
     pending = [name for name in ANALYSES if name not in done]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with shared_results(tables, as_of, pending), ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for future in [pool.submit(run_analysis, spark, tables, out_dir, name, as_of) for name in pending]:
             future.result()
     finished = completed(spark, out_dir, as_of)
