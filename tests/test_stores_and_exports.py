@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 
 import pytest
@@ -15,7 +16,7 @@ from wardlens import jobs
 from wardlens.operators import ordered
 from wardlens.plans import episodes, history, reporting
 from wardlens.plans.curation import curate_encounters, encounter_state_as_of
-from wardlens.plans.exports import deidentified_encounters
+from wardlens.plans.exports import deidentified_encounters, patient_charts
 from wardlens.sources.schemas import ENCOUNTERS, TABLE_SCHEMAS
 from wardlens.sources.store import Change, TableStore
 from wardlens.sources.tables import ClinicalTables
@@ -193,6 +194,35 @@ def test_charts_match_brute_force(spark, data_root, fresh, folder):
     assert got == charts_by_hand(ClinicalTables(spark, path))
 
 
+def test_charts_keep_repeated_rows_and_missing_ids(spark):
+    # Made-up rows: a visit and a diagnosis that are stored twice, a diagnosis recorded twice, and missing ids.
+    charts = patient_charts(
+        spark.sql("SELECT 1L AS patient_id, 'A' AS patient_nm, TIMESTAMP_NTZ '1950-01-01' AS dob, NULL::bigint AS gender_cd"),
+        spark.sql("SELECT 1L AS gender_code_id, 'F' AS gender_title"),
+        spark.sql("SELECT 1L AS patient_mrn_id, NULL::bigint AS patient_id"),
+        spark.sql("""SELECT n AS encounter_id, 1L AS patient_id, NULL::bigint AS provider_id, NULL::bigint AS department_id, 0 AS deleted_ind,
+                     TIMESTAMP_NTZ '2011-01-01' AS start_dts, NULL::timestamp_ntz AS end_dts FROM VALUES (7L), (7L), (NULL) AS t(n)"""),
+        spark.sql("SELECT 1L AS department_id, 'D' AS department_nm"),
+        spark.sql("SELECT 1L AS provider_id, 'P' AS provider_nm"),
+        spark.sql("SELECT * FROM VALUES (7L, 5L), (7L, 5L), (7L, 6L), (7L, NULL), (NULL, 5L) AS t(encounter_id, diagnosis_id)"),
+        spark.sql("SELECT * FROM VALUES (5L, 'I10', 'x'), (5L, 'I10', 'x') AS t(diagnosis_id, code, title)"),
+        AS_OF,
+    )
+    row = charts.collect()[0]
+    recorded = [(None, None, None), (5, "I10", "x"), (5, "I10", "x"), (6, None, None)]
+    assert row.mrns == []
+    assert [(v.encounter_id, [tuple(d) for d in v.diagnoses]) for v in row.visits] == [(None, []), (7, recorded), (7, recorded)]
+
+
+def test_charts_shuffle_recorded_diagnoses_once(spark, small):
+    t = ClinicalTables(spark, small)
+    charts = patient_charts(t.patients, t.gender_codes, t.patient_mrns, t.encounters, t.departments, t.providers,
+                            t.encounter_diagnoses, t.diagnoses, AS_OF)
+    plan = charts._jdf.queryExecution().executedPlan().toString()
+    # One for the recorded diagnoses and one for the visits that they are joined to.
+    assert len(re.findall(r"Exchange hashpartitioning\(encounter_id", plan)) == 2
+
+
 def test_the_secret_stays_out_of_files_and_plans(spark, small, fresh, capsys):
     secret = "made-up-secret-7351"
     extract = jobs.deidentified_encounter_extract(spark, small, secret, store_dir=fresh, as_of=AS_OF)

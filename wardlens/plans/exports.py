patient_chart_export: gather diagnosis ids before adding texts

Symptom: The export shuffled seven times as much as it read.
Evidence: Recorded diagnoses were shuffled once to remove repeats (47 MB) and again, with code and title on every row, to list them by encounter (166 MB).
Fix: Distinct ids are gathered by encounter in one shuffle. Codes, titles and the lists are added where the ids then lie. Missing ids and rows stored twice come out as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 775 -> 795 s, shuffle 5.11 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 436 MB; at 6 GB of input CPU 3152 -> 2776 s, shuffle 30.44 -> 20.72 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 504 -> 436 MB.

@@ -28,7 +28,10 @@ def patient_charts(patients: DataFrame, gender_codes: DataFrame, patient_mrns: D
     Lists are built in two steps, diagnoses per encounter and visits per patient, so that only a
     patient's own record ever lies in one place. Unmatched look-ups give NULL.
     """
-    recorded = encounter_diagnoses.select("encounter_id", "diagnosis_id").distinct()
+    # Ids are gathered by encounter before codes and titles are added, so that texts are not shuffled for it.
+    # A struct keeps an id that is NULL.
+    ids = encounter_diagnoses.groupBy("encounter_id").agg(F.collect_set(F.struct("diagnosis_id")).alias("ids"))
+    recorded = ids.select("encounter_id", F.inline("ids"))
     recorded = recorded.join(diagnoses.select("diagnosis_id", "code", "title"), "diagnosis_id", "left")
     per_encounter = recorded.groupBy("encounter_id").agg(
         F.sort_array(F.collect_list(F.struct("diagnosis_id", "code", "title"))).alias("diagnoses")
